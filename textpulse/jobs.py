@@ -233,3 +233,78 @@ def lexicon_annotator_agreement(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return labels.lexicon_annotator_agreement(t.tweet_labels, _enriched(t), t.lexicon())
 
+
+
+# --- landed files and the lake inventory ------------------------------------
+
+def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every record of the landed feed files."""
+    from .sources import feed
+
+    return feed.parse_feed_files(Tables(spark, folder).feed_files)
+
+
+def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write well-formed landed records as typed rows and malformed ones to a
+    quarantine table; return the quarantine table."""
+    from .session import new_run_folder
+    from .sources import feed
+
+    good, bad = feed.quarantine(Tables(spark, folder).feed_files)
+    run = new_run_folder(spark, "quarantine")
+    good.write.mode("overwrite").parquet(f"{run}/records")
+    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine").select("object_path", "record_number", "field_count", "bad_columns")
+
+
+def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import manifest
+
+    return manifest.file_manifest(Tables(spark, folder).lake_objects)
+
+
+def files_per_zone(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import manifest
+
+    return manifest.files_per_zone(Tables(spark, folder).lake_objects)
+
+
+def file_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import manifest
+
+    return manifest.file_name_collisions(Tables(spark, folder).lake_objects)
+
+
+def file_load_status(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import ledger
+
+    return ledger.file_load_status(Tables(spark, folder).load_ledger)
+
+
+# --- loads ------------------------------------------------------------------
+
+def initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial load of the data zone's files into a fresh target; returns the target."""
+    from .plans import loads
+    from .session import new_run_folder
+
+    t = Tables(spark, folder)
+    run = new_run_folder(spark, "initial_load")
+    loads.initial_load(spark, t.tweet_rows, t.lake_objects, t.lexicon(), f"{run}/target", f"{run}/ledger")
+    return loads.read_target(spark, f"{run}/target")
+
+
+def delta_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append run of the delta zone's files; returns the rows it appended."""
+    from pyspark.sql import functions as F
+
+    from .plans import loads
+    from .session import new_run_folder
+    from .sources.manifest import names_in_zone
+
+    t = Tables(spark, folder)
+    run = new_run_folder(spark, "delta_load")
+    files = names_in_zone(t.lake_objects, "delta")
+    result = loads.delta_load(spark, t.tweet_rows, files, t.lexicon(), f"{run}/target", f"{run}/ledger", run_id=2)
+    appended = loads.read_target(spark, f"{run}/target", with_run=True).where(F.col(loads.RUN) == result.run_id)
+    return appended.drop(loads.RUN)

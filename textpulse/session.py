@@ -76,6 +76,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a local path can be used by Python code."""
     if path.startswith("file://"):
