@@ -308,3 +308,61 @@ def delta_load(spark: SparkSession, folder: str) -> DataFrame:
     result = loads.delta_load(spark, t.tweet_rows, files, t.lexicon(), f"{run}/target", f"{run}/ledger", run_id=2)
     appended = loads.read_target(spark, f"{run}/target", with_run=True).where(F.col(loads.RUN) == result.run_id)
     return appended.drop(loads.RUN)
+
+
+# --- graphs -----------------------------------------------------------------
+
+def mention_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import graph
+
+    return graph.mention_graph_edges(_enriched(Tables(spark, folder)))
+
+
+def mention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import graph
+
+    return graph.pagerank(graph.mention_graph_edges(_enriched(Tables(spark, folder))))
+
+
+def retweet_components(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import graph
+
+    return graph.retweet_components(_enriched(Tables(spark, folder)))
+
+
+def account_communities(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import graph
+
+    return graph.account_communities(_enriched(Tables(spark, folder)))
+
+
+# --- approximate aggregates, sampling, similarity ---------------------------
+
+def approx_distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import approx
+
+    return approx.approx_distinct_users_per_day(_enriched(Tables(spark, folder)))
+
+
+def approx_follower_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import approx
+
+    return approx.approx_follower_quantiles(Tables(spark, folder).tweet_rows)
+
+
+def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import approx
+
+    return approx.approx_top_hashtags(_enriched(Tables(spark, folder)))
+
+
+def sample_tweets_per_day(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
+    from .operators import approx
+
+    return approx.sample_per_day(_enriched(Tables(spark, folder)), seed=seed)
+
+
+def near_duplicate_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import approx
+
+    return approx.near_duplicate_texts(_enriched(Tables(spark, folder)))
