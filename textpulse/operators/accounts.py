@@ -138,8 +138,18 @@ def activity_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     marked = marked.withColumn("_sid", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = marked.groupBy("userid", "_d", "_sid").agg(
         F.min("_us").alias("_start"), F.max("_us").alias("_end"), F.count(F.lit(1)).alias("_posts"))
-    w2 = Window.partitionBy("userid").orderBy("_start")
-    prev_end = F.lag("_end").over(w2)
+    return chain_sessions(pieces, gap_minutes)
+
+
+def chain_sessions(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Merge per-account time intervals (``_start``, ``_end`` in epoch micros,
+    ``_posts``) into sessions: an interval joins the one before it when it
+    starts at most ``gap`` after that one's end. Intervals must not overlap,
+    as is the case for sessions of disjoint pieces and for single posts.
+    """
+    gap = gap_minutes * 60_000_000
+    w2 = Window.partitionBy("userid").orderBy("_start", "_end")
+    prev_end = F.max("_end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
     chained = pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap), 1).otherwise(0))
     chained = chained.withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     sessions = chained.groupBy("userid", "_gid").agg(
