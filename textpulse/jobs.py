@@ -366,3 +366,28 @@ def near_duplicate_tweets(spark: SparkSession, folder: str) -> DataFrame:
     from .operators import approx
 
     return approx.near_duplicate_texts(_enriched(Tables(spark, folder)))
+
+
+# --- learned models ---------------------------------------------------------
+
+def train_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment labels for every post with text; the fitted model is saved
+    under the work folder for later scoring."""
+    from .operators import learn
+    from .session import new_run_folder
+
+    t = Tables(spark, folder)
+    model_path = new_run_folder(spark, "sentiment_model")
+    return learn.train_sentiment_classifier(t.tweet_labels, _enriched(t), model_path=model_path)
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import learn
+
+    return learn.language_identification(Tables(spark, folder).tweet_rows)
+
+
+def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import learn
+
+    return learn.topic_clusters(_enriched(Tables(spark, folder)))

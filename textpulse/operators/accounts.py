@@ -229,3 +229,26 @@ def suspected_bot_accounts(rows: DataFrame, enriched: DataFrame) -> DataFrame:
         (F.col("repeated_posts") / F.col("posts")).alias("repeat_share"),
         "active_hours", score.alias("signals"))
     return out.where((F.col("posts") >= 20) & (F.col("signals") >= 2))
+
+
+# Reference SQL (DuckDB, over a view named tweet_rows) of two account reports.
+FOLLOWER_GROWTH_SQL = r"""
+WITH r AS (SELECT * FROM tweet_rows
+           WHERE userid IS NOT NULL AND followers IS NOT NULL AND extractedts IS NOT NULL),
+a AS (SELECT userid, min(extractedts) AS f, max(extractedts) AS l, count(*) AS n FROM r GROUP BY userid),
+b AS (SELECT a.userid, a.f, a.l, a.n,
+             min(r.followers) FILTER (WHERE r.extractedts = a.f) AS ff,
+             max(r.followers) FILTER (WHERE r.extractedts = a.l) AS lf
+      FROM a JOIN r USING (userid) GROUP BY a.userid, a.f, a.l, a.n)
+SELECT userid, f AS first_seen, l AS last_seen, ff AS first_followers, lf AS last_followers,
+       lf - ff AS growth, n AS rows
+FROM b
+"""
+
+NEW_ACCOUNTS_PER_WEEK_SQL = r"""
+WITH a AS (SELECT userid, min(usercreatedts) AS created, count(*) AS n
+           FROM tweet_rows WHERE userid IS NOT NULL GROUP BY userid)
+SELECT strftime(date_trunc('week', timezone('UTC', created)), '%Y-%m-%d') AS week_start,
+       count(*) AS accounts, CAST(sum(n) AS BIGINT) AS rows
+FROM a WHERE created IS NOT NULL GROUP BY 1
+"""

@@ -109,3 +109,28 @@ def score_texts_by_join(texts: DataFrame, lexicon_table: DataFrame, text_column:
     no_tokens = distinct.join(scored, text_column, "left_anti").withColumn("sentiment", F.lit(0.0).cast("float"))
     out = scored.unionByName(no_tokens)
     return out.withColumn("sentiment_analysis", label("sentiment"))
+
+
+# Reference SQL (DuckDB, over a view named tweet_rows): distinct records, and
+# the enriched-row reports that do not depend on cleaning or scoring.
+DISTINCT_RECORDS_SQL = r"""
+SELECT DISTINCT userid, username, acctdesc, location, following, followers, totaltweets, usercreatedts,
+       tweetid, tweetcreatedts, retweetcount, text, hashtags, language, coordinates, favorite_count,
+       extractedts, file_name
+FROM tweet_rows
+"""
+
+TWEETS_PER_DAY_SQL = r"""
+SELECT strftime(timezone('UTC', tweetcreatedts), '%Y-%m-%d') AS date, count(*) AS tweets
+FROM (""" + DISTINCT_RECORDS_SQL + r""") GROUP BY 1
+"""
+
+TWEETS_BY_LOCATION_SQL = r"""
+SELECT location, count(*) AS tweets FROM (""" + DISTINCT_RECORDS_SQL + r""") GROUP BY 1
+"""
+
+TOP_LANGUAGES_SQL = r"""
+SELECT language, tweets, CAST(row_number() OVER (ORDER BY tweets DESC, language ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT language, count(*) AS tweets FROM (""" + DISTINCT_RECORDS_SQL + r""") GROUP BY 1)
+ORDER BY tweets DESC, language ASC NULLS LAST LIMIT 10
+"""

@@ -47,3 +47,20 @@ def lexicon_annotator_agreement(tweet_labels: DataFrame, enriched: DataFrame, le
     joined = majority.join(texts, "tweetid")
     scored = joined.withColumn("lexicon_label", label(polarity(scrub_text("text"), lexicon)))
     return scored.groupBy("human_label", "lexicon_label").agg(F.count(F.lit(1)).alias("tweets"))
+
+
+# Reference SQL (DuckDB, over a view named tweet_labels) of annotator_agreement.
+ANNOTATOR_AGREEMENT_SQL = r"""
+WITH v AS (SELECT tweetid, label, count(*) AS n FROM tweet_labels GROUP BY tweetid, label),
+m AS (SELECT tweetid, max(n) AS top, sum(n) AS rows FROM v GROUP BY tweetid),
+h AS (SELECT m.tweetid, m.rows, CASE WHEN count(*) = 1 THEN min(v.label) ELSE 'neutral' END AS human
+      FROM m JOIN v ON v.tweetid = m.tweetid AND v.n = m.top GROUP BY m.tweetid, m.rows),
+j AS (SELECT l.annotator, l.label, h.rows, h.human FROM tweet_labels l JOIN h USING (tweetid))
+SELECT annotator, count(*) AS labels,
+       count(*) FILTER (WHERE rows >= 2) AS shared,
+       count(*) FILTER (WHERE rows >= 2 AND label = human) AS agreed,
+       CASE WHEN count(*) FILTER (WHERE rows >= 2) > 0
+            THEN CAST(count(*) FILTER (WHERE rows >= 2 AND label = human) AS DOUBLE)
+                 / count(*) FILTER (WHERE rows >= 2) END AS rate
+FROM j GROUP BY annotator
+"""
