@@ -69,29 +69,53 @@ class Lexicon:
         return F.map_from_arrays(keys, values)
 
 
-def polarity(text_cleaned, lexicon: Lexicon) -> Column:
-    """Polarity in [-1, 1] of a scrubbed text, as float."""
-    col = F.col(text_cleaned) if isinstance(text_cleaned, str) else text_cleaned
-    pol, mod, neg = lexicon._map(POLARITY), lexicon._map(MODIFIER), lexicon._map(NEGATOR)
-    toks = tokens(col)
+    def _entries(self) -> Column:
+        """One literal map word -> struct(kind, weight), so each token is looked up once."""
+        if not self.entries:
+            return F.create_map().cast("map<string,struct<kind:string,weight:int>>")
+        keys = F.array(*[F.lit(w) for w, _, _ in self.entries])
+        values = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(int(v)).alias("weight"))
+                           for _, k, v in self.entries])
+        return F.map_from_arrays(keys, values)
+
+
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Expressions referenced inside a higher-order function's lambda are
+    re-evaluated per element, so arrays used by a lambda are bound first.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
 
-    def prev(i, k):
-        return F.get(toks, i - k)
 
-    def value(t, i):
-        w = F.try_element_at(pol, t).cast("long")
-        m_prev = F.try_element_at(mod, prev(i, 1)).cast("long")
-        m = F.coalesce(m_prev, F.lit(100).cast("long"))
+def _score(codes: Column) -> Column:
+    """Polarity from the per-token lexicon entries (NULL for words not listed)."""
+    def value(c, i):
+        prev = F.get(codes, i - 1)
+        prev2 = F.get(codes, i - 2)
+        w = c["weight"].cast("long")
+        modified = F.coalesce(prev["kind"] == MODIFIER, F.lit(False))
+        m = F.when(modified, prev["weight"].cast("long")).otherwise(F.lit(100).cast("long"))
         raw = F.least(F.greatest(w * m, F.lit(-10000)), F.lit(10000))
-        negated = F.try_element_at(neg, prev(i, 1)).isNotNull() | (
-            m_prev.isNotNull() & F.try_element_at(neg, prev(i, 2)).isNotNull()
-        )
-        return F.when(w.isNotNull(), F.when(F.coalesce(negated, F.lit(False)), -raw).otherwise(raw * 2))
-
-    values = F.filter(F.transform(toks, value), lambda v: v.isNotNull())
-    hits = F.size(values)
-    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    return F.when(hits > 0, total / (F.lit(20000) * hits)).otherwise(F.lit(0.0)).cast("float")
+        negated = F.coalesce(prev["kind"] == NEGATOR, F.lit(False)) | (
+            modified & F.coalesce(prev2["kind"] == NEGATOR, F.lit(False)))
+        return F.when(F.coalesce(c["kind"] == POLARITY, F.lit(False)),
+                      F.when(negated, -raw).otherwise(raw * 2))
+
+    def from_values(values):
+        hits = F.size(values)
+        total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v)
+        return F.when(hits > 0, total / (F.lit(20000) * hits)).otherwise(F.lit(0.0))
+
+    return _bind(F.filter(F.transform(codes, value), lambda v: v.isNotNull()), from_values)
+
+
+def polarity(text_cleaned, lexicon: Lexicon) -> Column:
+    """Polarity in [-1, 1] of a scrubbed text, as float."""
+    col = F.col(text_cleaned) if isinstance(text_cleaned, str) else text_cleaned
+    entries = lexicon._entries()
+    codes = F.transform(tokens(col), lambda t: F.try_element_at(entries, t))
+    return _bind(codes, _score).cast("float")
 
 
 def label(sentiment) -> Column:

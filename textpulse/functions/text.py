@@ -19,8 +19,10 @@ RETWEET_MARKER = r"RT @[\p{L}\p{N}_]+: "
 # of ASCII letters and digits, any character outside [0-9A-Za-z space tab], or a
 # URL (a word, '://', then a run of characters that are not Unicode white space).
 # Java's own \S only knows ASCII white space, so the Unicode class is spelled out.
+# The word run before '://' is possessive: a shorter run is always followed by
+# another word character, never by ':', so giving characters back cannot match.
 NON_SPACE = r"[^\t-\r\x1c-\x1f\x85\p{Z}]"
-SCRUB = r"@[A-Za-z0-9]+|[^0-9A-Za-z \t]|[\p{L}\p{N}_]+://" + NON_SPACE + "+"
+SCRUB = r"@[A-Za-z0-9]+|[^0-9A-Za-z \t]|[\p{L}\p{N}_]++://" + NON_SPACE + "+"
 
 # Tokens: maximal runs of two or more lower-case ASCII letters or digits.
 TOKEN = r"[a-z0-9]{2,}"
