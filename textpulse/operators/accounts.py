@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import mentioned_handles, message_body, repost_source, utc_day, week_start
+from .enrich import ENRICHED_SQL
 from .ranking import latest_per_tweet, top_k
 
 _HOUR_MICROS = 3_600_000_000
@@ -252,3 +253,11 @@ SELECT strftime(date_trunc('week', timezone('UTC', created)), '%Y-%m-%d') AS wee
        count(*) AS accounts, CAST(sum(n) AS BIGINT) AS rows
 FROM a WHERE created IS NOT NULL GROUP BY 1
 """
+
+MOST_ACTIVE_ACCOUNTS_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+counts AS (SELECT userid, count(*) AS tweets, count(DISTINCT date) AS days FROM enriched
+           WHERE userid IS NOT NULL GROUP BY userid)
+SELECT CAST(row_number() OVER (ORDER BY tweets DESC, userid) AS INTEGER) AS rank, userid, tweets, days
+FROM counts ORDER BY tweets DESC, userid LIMIT 20
+"""

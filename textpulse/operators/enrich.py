@@ -134,3 +134,53 @@ SELECT language, tweets, CAST(row_number() OVER (ORDER BY tweets DESC, language
 FROM (SELECT language, count(*) AS tweets FROM (""" + DISTINCT_RECORDS_SQL + r""") GROUP BY 1)
 ORDER BY tweets DESC, language ASC NULLS LAST LIMIT 10
 """
+
+
+# Reference SQL (DuckDB, over views tweet_rows and lexicon) of the enriched
+# table, written independently of the Spark expressions: scoring joins the
+# tokens with the lexicon and looks back with window functions.
+ENRICHED_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT userid, username, acctdesc, location, following, followers, totaltweets, usercreatedts,
+         tweetid, tweetcreatedts, retweetcount, text, hashtags, language, coordinates, favorite_count,
+         extractedts, file_name
+  FROM tweet_rows),
+cleaned AS (
+  SELECT *,
+    coalesce(regexp_replace(text, 'RT @[\p{L}\p{N}_]+: ', ' ', 'g'), 'invalid text') AS cleaned_text,
+    coalesce(lower(regexp_replace(text, '@[A-Za-z0-9]+|[^0-9A-Za-z \t]|[\p{L}\p{N}_]+://[^\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g')), 'invalid text') AS text_cleaned
+  FROM rec),
+texts AS (SELECT DISTINCT text_cleaned FROM cleaned),
+toks AS (
+  SELECT text_cleaned, unnest(regexp_extract_all(text_cleaned, '[a-z0-9]{2,}')) AS tok,
+         unnest(range(1, len(regexp_extract_all(text_cleaned, '[a-z0-9]{2,}')) + 1)) AS pos
+  FROM texts),
+tagged AS (
+  SELECT t.text_cleaned, t.pos, l.kind, l.weight,
+         lag(l.kind, 1) OVER w AS k1, lag(l.weight, 1) OVER w AS w1, lag(l.kind, 2) OVER w AS k2
+  FROM toks t LEFT JOIN lexicon l ON l.word = t.tok
+  WINDOW w AS (PARTITION BY t.text_cleaned ORDER BY t.pos)),
+vals AS (
+  SELECT text_cleaned,
+    greatest(least(CAST(weight AS BIGINT) * CASE WHEN k1 = 'modifier' THEN w1 ELSE 100 END, 10000), -10000)
+      * CASE WHEN k1 = 'negator' OR (k1 = 'modifier' AND k2 = 'negator') THEN -1 ELSE 2 END AS v
+  FROM tagged WHERE kind = 'polarity'),
+scores AS (
+  SELECT text_cleaned, CAST(sum(v) AS DOUBLE) / (20000 * count(*)) AS s FROM vals GROUP BY text_cleaned)
+SELECT c.userid, c.username, c.acctdesc AS account_description, c.location, c.following, c.followers,
+       c.totaltweets, c.usercreatedts AS user_creation_date, c.tweetid, c.tweetcreatedts AS tweet_creation_date,
+       c.retweetcount, c.text, c.hashtags, c.language, c.coordinates, c.favorite_count, c.extractedts,
+       c.file_name AS filename, strftime(timezone('UTC', c.tweetcreatedts), '%Y-%m-%d') AS date,
+       c.cleaned_text, c.text_cleaned, CAST(coalesce(s.s, 0.0) AS FLOAT) AS sentiment,
+       CASE WHEN coalesce(s.s, 0.0) > 0 THEN 'positive' WHEN coalesce(s.s, 0.0) < 0 THEN 'negative'
+            ELSE 'neutral' END AS sentiment_analysis
+FROM cleaned c LEFT JOIN scores s USING (text_cleaned)
+"""
+
+CLEAN_TWEET_TEXT_SQL = r"""
+SELECT DISTINCT text, cleaned_text, text_cleaned FROM (""" + ENRICHED_SQL + r""")
+"""
+
+SCORE_TWEET_SENTIMENT_SQL = r"""
+SELECT DISTINCT text, text_cleaned, sentiment, sentiment_analysis FROM (""" + ENRICHED_SQL + r""")
+"""

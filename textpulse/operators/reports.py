@@ -231,3 +231,69 @@ def sentiment_by_follower_band(enriched: DataFrame) -> DataFrame:
     return agg.select("band", "tweets", "authors",
                       (F.col("positive") / F.col("tweets")).alias("positive_share"),
                       (F.col("negative") / F.col("tweets")).alias("negative_share"), "mean_sentiment")
+
+
+def _over_enriched(body: str) -> str:
+    from .enrich import ENRICHED_SQL
+
+    return "WITH enriched AS (" + ENRICHED_SQL + ")\n" + body
+
+
+# Reference SQL (DuckDB) of reports over the enriched table.
+SENTIMENT_SHARE_SQL = _over_enriched(r"""
+SELECT sentiment_analysis AS label, count(*) AS tweets,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM enriched GROUP BY 1
+""")
+
+SENTIMENT_PER_DAY_SQL = _over_enriched(r"""
+SELECT date, count(*) FILTER (WHERE sentiment_analysis = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment_analysis = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment_analysis = 'negative') AS negative
+FROM enriched GROUP BY date
+""")
+
+SENTIMENT_BY_LANGUAGE_SQL = _over_enriched(r"""
+SELECT language, count(*) AS tweets,
+       count(*) FILTER (WHERE sentiment_analysis = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment_analysis = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment_analysis = 'negative') AS negative,
+       avg(CAST(sentiment AS DOUBLE)) AS mean_sentiment
+FROM enriched GROUP BY language
+""")
+
+LANGUAGE_MIX_PER_DAY_SQL = _over_enriched(r"""
+SELECT date, language, count(*) AS tweets,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY date) AS share
+FROM enriched WHERE date IS NOT NULL GROUP BY date, language
+""")
+
+RETWEET_SHARE_PER_DAY_SQL = _over_enriched(r"""
+SELECT date, count(*) AS tweets, count(*) FILTER (WHERE starts_with(text, 'RT @')) AS retweets,
+       CAST(count(*) FILTER (WHERE starts_with(text, 'RT @')) AS DOUBLE) / count(*) AS share
+FROM enriched WHERE date IS NOT NULL GROUP BY date
+""")
+
+HOURLY_SENTIMENT_HEATMAP_SQL = _over_enriched(r"""
+SELECT CAST(isodow(timezone('UTC', tweet_creation_date)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', tweet_creation_date)) AS INTEGER) AS hour,
+       count(*) AS tweets, avg(CAST(sentiment AS DOUBLE)) AS mean_sentiment
+FROM enriched WHERE tweet_creation_date IS NOT NULL GROUP BY 1, 2
+""")
+
+SENTIMENT_BY_FOLLOWER_BAND_SQL = _over_enriched(r"""
+SELECT band, count(*) AS tweets, count(DISTINCT userid) AS authors,
+       CAST(count(*) FILTER (WHERE sentiment_analysis = 'positive') AS DOUBLE) / count(*) AS positive_share,
+       CAST(count(*) FILTER (WHERE sentiment_analysis = 'negative') AS DOUBLE) / count(*) AS negative_share,
+       avg(CAST(sentiment AS DOUBLE)) AS mean_sentiment
+FROM (SELECT *, CASE WHEN followers IS NULL OR followers < 0 THEN 'unknown' WHEN followers < 100 THEN '0-99'
+                     WHEN followers < 1000 THEN '100-999' WHEN followers < 10000 THEN '1000-9999'
+                     WHEN followers < 100000 THEN '10000-99999' ELSE '100000+' END AS band FROM enriched)
+GROUP BY band
+""")
+
+SENTIMENT_ROLLUP_CUBE_SQL = _over_enriched(r"""
+SELECT language, sentiment_analysis AS label, grouping(language) = 1 AS all_languages,
+       grouping(sentiment_analysis) = 1 AS all_labels, count(*) AS tweets
+FROM enriched GROUP BY CUBE (language, sentiment_analysis)
+""")
