@@ -189,16 +189,22 @@ def profile_history(rows: DataFrame) -> DataFrame:
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def suspected_bot_accounts(rows: DataFrame, enriched: DataFrame) -> DataFrame:
+def suspected_bot_accounts(rows: DataFrame, enriched: DataFrame, min_posts: int = 20,
+                           volume_factor: float = 10.0) -> DataFrame:
     """Accounts whose posting looks automated, with the signals behind the flag.
 
-    Signals per account: share of reposts, share of posts repeating one of the
-    account's own message bodies, posts per active day, burstiness (most posts
-    in one hour) and the spread of posting hours. An account is flagged when it
-    posts at least 20 times and shows at least two signals:
-    more than 30 posts per active day, 20 or more posts within an hour,
-    over 80% reposts, over 50% repeated bodies, or posting in at least 20 of
-    the 24 hours of the day.
+    Signals per account (posts are enriched rows):
+
+    * volume: posts per active day at least ``volume_factor`` times the
+      median over all accounts (the median is one approximate scalar);
+    * around the clock: posts in at least 20 of the 24 UTC hours;
+    * bursts: 20 or more distinct posts within one hour;
+    * reposts: more than 80% of posts are reposts;
+    * repeats: more than half of the posts repeat one of the account's own
+      message bodies.
+
+    An account with at least ``min_posts`` posts and two or more signals is
+    returned. Every figure is a per-account partial aggregation.
     """
     e = enriched.where(F.col("userid").isNotNull())
     body = message_body("cleaned_text")
@@ -211,25 +217,27 @@ def suspected_bot_accounts(rows: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("text").startswith("RT @"), F.lit(False))).alias("reposts"),
         F.countDistinct(F.hour("tweet_creation_date")).alias("active_hours"),
     )
+    per_day = F.col("posts") / F.greatest(F.col("active_days"), F.lit(1))
+    activity = activity.withColumn("posts_per_day", per_day)
+    median = activity.agg(F.percentile_approx("posts_per_day", 0.5, 10_000)).collect()[0][0] or 0.0
     bursts = posting_bursts(rows).select("userid", "max_in_hour")
     joined = activity.join(repeated, "userid", "left").join(bursts, "userid", "left").na.fill(0, ["max_in_hour"])
-    per_day = F.col("posts") / F.greatest(F.col("active_days"), F.lit(1))
     signals = [
-        (per_day > 30).cast("int"),
+        (F.col("posts_per_day") >= F.lit(volume_factor * median)).cast("int"),
+        (F.col("active_hours") >= 20).cast("int"),
         (F.col("max_in_hour") >= 20).cast("int"),
         (F.col("reposts") / F.col("posts") > 0.8).cast("int"),
         (F.col("repeated_posts") / F.col("posts") > 0.5).cast("int"),
-        (F.col("active_hours") >= 20).cast("int"),
     ]
     score: Column = signals[0]
-    for s in signals[1:]:
-        score = score + s
+    for sig in signals[1:]:
+        score = score + sig
     out = joined.select(
-        "userid", "posts", "active_days", per_day.alias("posts_per_day"), "max_in_hour",
+        "userid", "posts", "active_days", "posts_per_day", "max_in_hour",
         (F.col("reposts") / F.col("posts")).alias("repost_share"),
         (F.col("repeated_posts") / F.col("posts")).alias("repeat_share"),
         "active_hours", score.alias("signals"))
-    return out.where((F.col("posts") >= 20) & (F.col("signals") >= 2))
+    return out.where((F.col("posts") >= min_posts) & (F.col("signals") >= 2))
 
 
 # Reference SQL (DuckDB, over a view named tweet_rows) of two account reports.
