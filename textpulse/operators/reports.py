@@ -19,10 +19,12 @@ def _count_label(label: str) -> Column:
     return F.count_if(F.col("sentiment_analysis") == label).cast("long").alias(label)
 
 
-def sentiment_share(enriched: DataFrame) -> DataFrame:
-    """Number and share of posts per sentiment label (the dashboard pie)."""
-    counts = enriched.groupBy(F.col("sentiment_analysis").alias("label")).agg(F.count(F.lit(1)).alias("tweets"))
-    total = F.sum("tweets").over(Window.partitionBy())
+def sentiment_share(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Number and share of posts per sentiment label (the dashboard pie),
+    optionally within groups ``by`` (for example per language)."""
+    counts = enriched.groupBy(*by, F.col("sentiment_analysis").alias("label")).agg(
+        F.count(F.lit(1)).alias("tweets"))
+    total = F.sum("tweets").over(Window.partitionBy(*by))
     return counts.withColumn("share", (F.col("tweets") / total).cast("double"))
 
 
