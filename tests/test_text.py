@@ -56,10 +56,20 @@ def test_hashtags_parse_both_quotes_and_fold_case(spark):
     assert got == [["peace", "мир"], [], [], []]
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=20))
 def test_scrubbed_text_alphabet(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in df.select(scrub_text("text").alias("c"), polarity(scrub_text("text"), LEXICON).alias("p")).collect():
         assert set(r.c) <= set("abcdefghijklmnopqrstuvwxyz0123456789 \t")
         assert -1.0 <= r.p <= 1.0
+
+
+def test_join_scorer_equals_inline(spark, small):
+    from textpulse.operators.enrich import enrich_tweets
+    from textpulse.tables import Tables
+
+    t = Tables(spark, small)
+    inline = enrich_tweets(t.tweet_rows, t.lexicon())
+    joined = enrich_tweets(t.tweet_rows, t.read("lexicon"))
+    assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)

@@ -17,7 +17,7 @@ from .tables import Tables
 
 
 def _enriched(t: Tables) -> DataFrame:
-    return enrich.enrich_tweets(t.tweet_rows, t.lexicon())
+    return enrich.enrich_tweets(t.tweet_rows, t.lexicon_for_enrichment())
 
 
 # --- enrichment -------------------------------------------------------------

@@ -29,8 +29,13 @@ def dedup_full_rows(rows: DataFrame, file_column: str = "file_name") -> DataFram
     return rows.select(*columns).dropDuplicates()
 
 
-def derive_enriched(records: DataFrame, lexicon: Lexicon, file_column: str = "file_name") -> DataFrame:
-    """Add the derived columns to already de-duplicated records, in output order."""
+def derive_enriched(records: DataFrame, lexicon, file_column: str = "file_name") -> DataFrame:
+    """Add the derived columns to already de-duplicated records, in output order.
+
+    ``lexicon`` is a ``Lexicon`` (scored inline, no shuffle) or, for word lists
+    too large to embed in the plan, the (word, kind, weight) table itself,
+    which is then scored once per distinct text by a join.
+    """
     out = records.withColumnsRenamed(RENAMES)
     out = out.withColumns({
         "filename": F.col(file_column),
@@ -38,12 +43,16 @@ def derive_enriched(records: DataFrame, lexicon: Lexicon, file_column: str = "fi
         "cleaned_text": strip_retweet_marker("text"),
         "text_cleaned": scrub_text("text"),
     })
-    out = out.withColumn("sentiment", polarity("text_cleaned", lexicon))
+    if isinstance(lexicon, DataFrame):
+        scores = score_texts_by_join(out.select("text_cleaned"), lexicon).select("text_cleaned", "sentiment")
+        out = out.join(scores, "text_cleaned", "left")
+    else:
+        out = out.withColumn("sentiment", polarity("text_cleaned", lexicon))
     out = out.withColumn("sentiment_analysis", label("sentiment"))
     return out.select(*ENRICHED_COLUMNS)
 
 
-def enrich_tweets(rows: DataFrame, lexicon: Lexicon, file_column: str = "file_name") -> DataFrame:
+def enrich_tweets(rows: DataFrame, lexicon, file_column: str = "file_name") -> DataFrame:
     """Collected rows -> enriched table (renamed fields, day key, cleaned texts,
     sentiment score and label), one row per distinct record."""
     return derive_enriched(dedup_full_rows(rows, file_column), lexicon, file_column)

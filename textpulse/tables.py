@@ -44,4 +44,13 @@ class Tables:
         return self.read("tweet_labels")
 
     def lexicon(self) -> Lexicon:
+        """The lexicon, checked to be small enough to embed in query plans."""
         return Lexicon.from_dataframe(self.read("lexicon"))
+
+    def lexicon_for_enrichment(self):
+        """The lexicon for ``enrich_tweets``: embedded when small, else the
+        table itself, which the enrichment then scores with a join."""
+        try:
+            return self.lexicon()
+        except ValueError:
+            return self.read("lexicon")
