@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import mentioned_handles, message_body, repost_source, utc_day, week_start
 from .enrich import ENRICHED_SQL
-from .ranking import latest_per_tweet, top_k
+from .ranking import LATEST_PER_TWEET_SQL, latest_per_tweet, top_k
 
 _HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 86_400_000_000
@@ -269,3 +269,12 @@ counts AS (SELECT userid, count(*) AS tweets, count(DISTINCT date) AS days FROM
 SELECT CAST(row_number() OVER (ORDER BY tweets DESC, userid) AS INTEGER) AS rank, userid, tweets, days
 FROM counts ORDER BY tweets DESC, userid LIMIT 20
 """
+
+MOST_RETWEETED_TWEETS_SQL = r"""
+WITH latest AS (""" + LATEST_PER_TWEET_SQL + r"""),
+originals AS (SELECT * FROM latest WHERE text IS NOT NULL AND NOT starts_with(text, 'RT @')
+              AND retweetcount IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY retweetcount DESC, tweetid) AS INTEGER) AS rank, tweetid, userid,
+       retweetcount, text
+FROM originals ORDER BY retweetcount DESC, tweetid LIMIT 20
+"""

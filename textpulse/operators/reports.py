@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import hashtag_list, is_repost, iso_weekday, normalize_place, utc_day, utc_hour, week_start
-from .ranking import latest_per_tweet, top_k, top_k_per_group
+from .ranking import LATEST_PER_TWEET_SQL, latest_per_tweet, top_k, top_k_per_group
 
 
 def _count_label(label: str) -> Column:
@@ -299,3 +299,10 @@ SELECT language, sentiment_analysis AS label, grouping(language) = 1 AS all_lang
        grouping(sentiment_analysis) = 1 AS all_labels, count(*) AS tweets
 FROM enriched GROUP BY CUBE (language, sentiment_analysis)
 """)
+
+DAILY_ENGAGEMENT_SQL = r"""
+WITH latest AS (""" + LATEST_PER_TWEET_SQL + r""")
+SELECT date, count(*) AS posts, CAST(coalesce(sum(retweetcount), 0) AS BIGINT) AS retweets,
+       CAST(coalesce(sum(favorite_count), 0) AS BIGINT) AS likes
+FROM latest WHERE date IS NOT NULL GROUP BY date
+"""
