@@ -278,3 +278,61 @@ SELECT CAST(row_number() OVER (ORDER BY retweetcount DESC, tweetid) AS INTEGER)
        retweetcount, text
 FROM originals ORDER BY retweetcount DESC, tweetid LIMIT 20
 """
+
+
+MENTION_GRAPH_EDGES_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+m AS (SELECT DISTINCT rowid_key, src, dst FROM (
+        SELECT row_number() OVER () AS rowid_key, lower(username) AS src,
+               unnest(list_distinct(list_transform(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1), lambda x: lower(x)))) AS dst
+        FROM enriched WHERE username IS NOT NULL))
+SELECT src, dst, count(*) AS mentions FROM m WHERE src <> dst GROUP BY src, dst
+"""
+
+MOST_MENTIONED_ACCOUNTS_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+h AS (SELECT unnest(list_distinct(list_transform(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1), lambda x: lower(x)))) AS handle
+      FROM enriched),
+c AS (SELECT handle, count(*) AS tweets FROM h GROUP BY handle)
+SELECT CAST(row_number() OVER (ORDER BY tweets DESC, handle) AS INTEGER) AS rank, handle, tweets
+FROM c ORDER BY tweets DESC, handle LIMIT 20
+"""
+
+RETWEET_EDGES_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+e AS (SELECT lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS source, userid FROM enriched
+      WHERE userid IS NOT NULL)
+SELECT source, userid, count(*) AS retweets FROM e WHERE source <> '' GROUP BY source, userid
+"""
+
+COPYPASTA_CLUSTERS_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+b AS (SELECT trim(regexp_replace(lower(regexp_replace(cleaned_text, '[^A-Za-z0-9\t-\r \x{1c}-\x{1f}\x{85}\p{Z}]', ' ', 'g')),
+                                 '[\t-\r \x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g')) AS body, userid, tweet_creation_date
+      FROM enriched WHERE text IS NOT NULL),
+g AS (SELECT body, count(DISTINCT userid) AS users, count(*) AS tweets, min(tweet_creation_date) AS first_posted
+      FROM b WHERE body <> '' GROUP BY body)
+SELECT * FROM g WHERE users >= 3
+"""
+
+ACCOUNT_ACTIVITY_SESSIONS_SQL = r"""
+WITH p AS (SELECT DISTINCT userid, tweetid, tweetcreatedts AS t FROM tweet_rows
+           WHERE userid IS NOT NULL AND tweetid IS NOT NULL AND tweetcreatedts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR epoch_us(t) - epoch_us(lag(t) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS new_session
+      FROM p WINDOW w AS (PARTITION BY userid ORDER BY t, tweetid)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY userid ORDER BY t, tweetid ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT userid, min(t) AS session_start, max(t) AS session_end, count(*) AS posts FROM s GROUP BY userid, sid
+"""
+
+LATEST_ACCOUNT_PROFILES_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (
+             PARTITION BY userid ORDER BY extractedts DESC NULLS LAST, tweetcreatedts DESC NULLS LAST,
+             username NULLS FIRST, acctdesc NULLS FIRST, location NULLS FIRST, followers NULLS FIRST,
+             following NULLS FIRST, totaltweets NULLS FIRST, usercreatedts NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY userid) AS n
+           FROM tweet_rows WHERE userid IS NOT NULL)
+SELECT userid, username, acctdesc, location, followers, following, totaltweets, usercreatedts,
+       extractedts AS last_seen, n AS rows
+FROM r WHERE rn = 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import is_blank, seconds_between
 from ..schema import RECORD_COLUMNS
+from .enrich import ENRICHED_SQL
 
 _LATE_SECONDS = 86_400
 
@@ -103,3 +104,61 @@ def extraction_lag_report(enriched: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_cum") >= F.col("_mid"), F.col("lag"))).alias("median_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+# Reference SQL (DuckDB, over a view named tweet_rows) of the quality reports.
+DATA_QUALITY_CHECKS_SQL = r"""
+WITH r AS (SELECT * FROM tweet_rows),
+n AS (SELECT count(*) AS total FROM r),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * EXCLUDE (_c0) FROM r)),
+c AS (
+  SELECT count(*) FILTER (WHERE tweetid IS NULL) AS null_tweetid,
+         count(*) FILTER (WHERE userid IS NULL) AS null_userid,
+         count(*) FILTER (WHERE text IS NULL) AS null_text,
+         count(*) FILTER (WHERE text IS NOT NULL AND regexp_full_match(text, '[\t-\r \x{1c}-\x{1f}\x{85}\p{Z}]*')) AS blank_text,
+         count(*) FILTER (WHERE tweetcreatedts IS NULL) AS null_tweetcreatedts,
+         count(*) FILTER (WHERE extractedts IS NULL) AS null_extractedts,
+         count(*) FILTER (WHERE tweetcreatedts > extractedts) AS created_after_extracted,
+         count(*) FILTER (WHERE tweetcreatedts < usercreatedts) AS created_before_account,
+         count(*) FILTER (WHERE following < 0 OR followers < 0 OR totaltweets < 0 OR retweetcount < 0
+                                OR favorite_count < 0) AS negative_count,
+         count(*) FILTER (WHERE language IS NULL OR (NOT regexp_full_match(language, '[a-z]{2}')
+                                AND language <> 'und')) AS unknown_language
+  FROM r)
+SELECT u.check, u.failing, n.total FROM (
+  SELECT 'null_tweetid' AS check, null_tweetid AS failing FROM c UNION ALL
+  SELECT 'null_userid', null_userid FROM c UNION ALL
+  SELECT 'null_text', null_text FROM c UNION ALL
+  SELECT 'blank_text', blank_text FROM c UNION ALL
+  SELECT 'null_tweetcreatedts', null_tweetcreatedts FROM c UNION ALL
+  SELECT 'null_extractedts', null_extractedts FROM c UNION ALL
+  SELECT 'created_after_extracted', created_after_extracted FROM c UNION ALL
+  SELECT 'created_before_account', created_before_account FROM c UNION ALL
+  SELECT 'negative_count', negative_count FROM c UNION ALL
+  SELECT 'unknown_language', unknown_language FROM c UNION ALL
+  SELECT 'repeated_record', n.total - d.distinct_rows FROM n, d) u, n
+"""
+
+FILE_QUALITY_REPORT_SQL = r"""
+WITH d AS (SELECT file_name, count(*) AS distinct_records
+           FROM (SELECT DISTINCT * EXCLUDE (_c0) FROM tweet_rows) GROUP BY file_name)
+SELECT r.file_name, count(*) AS records, any_value(d.distinct_records) AS distinct_records,
+       count(*) FILTER (WHERE text IS NULL) AS null_text,
+       count(*) FILTER (WHERE tweetid IS NULL) AS null_tweetid,
+       count(*) FILTER (WHERE epoch_us(extractedts) - epoch_us(tweetcreatedts) > 86400000000) AS late_rows,
+       min(tweetcreatedts) AS min_created, max(tweetcreatedts) AS max_created
+FROM tweet_rows r JOIN d USING (file_name) GROUP BY r.file_name
+"""
+
+EXTRACTION_LAG_REPORT_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+l AS (SELECT date, CAST(trunc((epoch_us(extractedts) - epoch_us(tweet_creation_date)) / 1000000.0) AS BIGINT) AS lag
+      FROM enriched WHERE tweet_creation_date IS NOT NULL AND extractedts IS NOT NULL),
+o AS (SELECT date, lag, row_number() OVER (PARTITION BY date ORDER BY lag) AS rn, count(*) OVER (PARTITION BY date) AS n
+      FROM l)
+SELECT date, count(*) AS rows, count(*) FILTER (WHERE lag > 86400) AS late_rows,
+       count(*) FILTER (WHERE lag < 0) AS negative_rows,
+       max(lag) FILTER (WHERE rn = CAST(ceil(n / 2.0) AS BIGINT)) AS median_lag_seconds,
+       max(lag) AS max_lag_seconds
+FROM o GROUP BY date
+"""
