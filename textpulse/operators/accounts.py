@@ -336,3 +336,31 @@ SELECT userid, username, acctdesc, location, followers, following, totaltweets,
        extractedts AS last_seen, n AS rows
 FROM r WHERE rn = 1
 """
+
+POSTING_BURST_ACCOUNTS_SQL = r"""
+WITH p AS (SELECT DISTINCT userid, tweetid, tweetcreatedts AS t FROM tweet_rows
+           WHERE userid IS NOT NULL AND tweetid IS NOT NULL AND tweetcreatedts IS NOT NULL),
+c AS (SELECT a.userid, a.t, count(*) AS n FROM (SELECT DISTINCT userid, t FROM p) a
+      JOIN p b ON a.userid = b.userid AND b.t >= a.t AND b.t < a.t + INTERVAL 60 MINUTE
+      GROUP BY a.userid, a.t),
+m AS (SELECT userid, max(n) AS mx FROM c GROUP BY userid)
+SELECT m.userid, m.mx AS max_in_hour, min(c.t) AS window_start
+FROM m JOIN c ON c.userid = m.userid AND c.n = m.mx WHERE m.mx >= 20 GROUP BY m.userid, m.mx
+"""
+
+ACCOUNT_PROFILE_HISTORY_SQL = r"""
+WITH r AS (
+  SELECT userid, extractedts, tweetcreatedts, username, location, acctdesc,
+         lag(username) OVER w AS pu, lag(location) OVER w AS pl, lag(acctdesc) OVER w AS pa,
+         row_number() OVER w AS rn
+  FROM tweet_rows WHERE userid IS NOT NULL AND extractedts IS NOT NULL
+  WINDOW w AS (PARTITION BY userid ORDER BY extractedts, tweetcreatedts NULLS FIRST, username NULLS FIRST,
+                                            location NULLS FIRST, acctdesc NULLS FIRST)),
+v AS (SELECT * FROM r WHERE rn = 1 OR pu IS DISTINCT FROM username OR pl IS DISTINCT FROM location
+                             OR pa IS DISTINCT FROM acctdesc),
+o AS (SELECT userid, CAST(row_number() OVER w AS INTEGER) AS version, username, location, acctdesc,
+             extractedts AS valid_from, lead(extractedts) OVER w AS valid_to
+      FROM v WINDOW w AS (PARTITION BY userid ORDER BY extractedts, tweetcreatedts NULLS FIRST,
+                          username NULLS FIRST, location NULLS FIRST, acctdesc NULLS FIRST))
+SELECT *, valid_to IS NULL AS is_current FROM o
+"""

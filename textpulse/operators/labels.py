@@ -64,3 +64,21 @@ SELECT annotator, count(*) AS labels,
                  / count(*) FILTER (WHERE rows >= 2) END AS rate
 FROM j GROUP BY annotator
 """
+
+
+# Reference SQL (DuckDB) of the confusion table of human and lexicon labels.
+def _lexicon_agreement_sql() -> str:
+    from .ranking import LATEST_PER_TWEET_SQL
+
+    return r"""
+WITH latest AS (""" + LATEST_PER_TWEET_SQL + r"""),
+v AS (SELECT tweetid, label, count(*) AS n FROM tweet_labels GROUP BY tweetid, label),
+m AS (SELECT tweetid, max(n) AS top FROM v GROUP BY tweetid),
+h AS (SELECT m.tweetid, CASE WHEN count(*) = 1 THEN min(v.label) ELSE 'neutral' END AS human_label
+      FROM m JOIN v ON v.tweetid = m.tweetid AND v.n = m.top GROUP BY m.tweetid)
+SELECT h.human_label, l.sentiment_analysis AS lexicon_label, count(*) AS tweets
+FROM h JOIN latest l USING (tweetid) GROUP BY 1, 2
+"""
+
+
+LEXICON_ANNOTATOR_AGREEMENT_SQL = _lexicon_agreement_sql()

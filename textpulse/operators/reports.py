@@ -306,3 +306,45 @@ SELECT date, count(*) AS posts, CAST(coalesce(sum(retweetcount), 0) AS BIGINT) A
        CAST(coalesce(sum(favorite_count), 0) AS BIGINT) AS likes
 FROM latest WHERE date IS NOT NULL GROUP BY date
 """
+
+NORMALIZED_LOCATION_COUNTS_SQL = _over_enriched(r"""
+SELECT CASE WHEN k = '' THEN NULL ELSE k END AS location_key, count(*) AS tweets, count(DISTINCT userid) AS users
+FROM (SELECT lower(trim(regexp_replace(location, '[\t-\r \x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g'))) AS k, userid FROM enriched)
+GROUP BY 1
+""")
+
+WEEK_OVER_WEEK_SENTIMENT_CHANGE_SQL = _over_enriched(r"""
+, w AS (SELECT strftime(date_trunc('week', CAST(date AS DATE)), '%Y-%m-%d') AS week_start, count(*) AS tweets,
+              count(*) FILTER (WHERE sentiment_analysis = 'positive') AS pos,
+              count(*) FILTER (WHERE sentiment_analysis = 'negative') AS neg
+       FROM enriched WHERE date IS NOT NULL GROUP BY 1),
+s AS (SELECT week_start, tweets, CAST(pos AS DOUBLE) / tweets AS positive_share,
+             CAST(neg AS DOUBLE) / tweets AS negative_share FROM w)
+SELECT a.week_start, a.tweets, a.positive_share, a.negative_share, a.positive_share - b.positive_share AS positive_change
+FROM s a LEFT JOIN s b ON CAST(b.week_start AS DATE) + 7 = CAST(a.week_start AS DATE)
+""")
+
+_CALENDAR = r"""
+, d AS (SELECT date, count(*) AS tweets, sum(CAST(sentiment AS DOUBLE)) AS ss FROM enriched
+        WHERE date IS NOT NULL GROUP BY date),
+cal AS (SELECT strftime(x, '%Y-%m-%d') AS date FROM (
+          SELECT unnest(generate_series(CAST(min(CAST(date AS DATE)) AS TIMESTAMP),
+                                        CAST(max(CAST(date AS DATE)) AS TIMESTAMP), INTERVAL 1 DAY)) AS x FROM d)),
+f AS (SELECT cal.date, coalesce(d.tweets, 0) AS tweets, d.ss FROM cal LEFT JOIN d USING (date))
+"""
+
+DAILY_SENTIMENT_MOVING_AVERAGE_SQL = _over_enriched(_CALENDAR + r"""
+SELECT date, tweets, CASE WHEN tweets > 0 THEN ss / tweets END AS mean_sentiment,
+       avg(CAST(tweets AS DOUBLE)) OVER w AS avg7_tweets,
+       CASE WHEN sum(tweets) OVER w > 0 THEN sum(coalesce(ss, 0)) OVER w / sum(tweets) OVER w END AS avg7_sentiment
+FROM f WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+""")
+
+DAILY_VOLUME_ANOMALIES_SQL = _over_enriched(_CALENDAR + r"""
+, s AS (SELECT date, tweets,
+              CASE WHEN count(*) OVER w = 28 THEN avg(CAST(tweets AS DOUBLE)) OVER w END AS mean28,
+              CASE WHEN count(*) OVER w = 28 THEN stddev_pop(CAST(tweets AS DOUBLE)) OVER w END AS std28
+       FROM f WINDOW w AS (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+z AS (SELECT *, CASE WHEN std28 IS NOT NULL AND std28 <> 0 THEN (tweets - mean28) / std28 END AS z FROM s)
+SELECT date, tweets, mean28, std28, z, coalesce(abs(z) >= 3, false) AS anomaly FROM z
+""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import Lexicon, distinct_tokens, has_hit, tokens
+from .enrich import ENRICHED_SQL
 from .ranking import top_k_per_group
 
 
@@ -43,3 +44,37 @@ def lexicon_coverage(enriched: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.count_if(has_hit("text_cleaned", lexicon)).cast("long").alias("hit_rows"))
     return agg.withColumn("coverage", (F.col("hit_rows") / F.col("tweets")).cast("double"))
 
+
+
+# Reference SQL (DuckDB, over views tweet_rows and lexicon) of the word reports.
+TOP_TERMS_PER_SENTIMENT_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+t AS (SELECT sentiment_analysis AS label, unnest(list_distinct(regexp_extract_all(text_cleaned, '[a-z0-9]{2,}'))) AS term
+      FROM enriched),
+c AS (SELECT label, term, count(*) AS tweets FROM t GROUP BY label, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY tweets DESC, term) AS rank FROM c)
+SELECT label, CAST(rank AS INTEGER) AS rank, term, tweets FROM r WHERE rank <= 20
+"""
+
+DISTINCTIVE_TERMS_PER_MONTH_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+rows_ AS (SELECT substr(date, 1, 7) AS month, text_cleaned FROM enriched WHERE date IS NOT NULL),
+t AS (SELECT month, unnest(regexp_extract_all(text_cleaned, '[a-z0-9]{2,}')) AS term FROM rows_),
+tf AS (SELECT month, term, count(*) AS tf FROM t GROUP BY month, term),
+m AS (SELECT count(DISTINCT month) AS months FROM rows_),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+s AS (SELECT tf.month, tf.term, tf.tf, tf.tf * ln(CAST(m.months AS DOUBLE) / df.df) AS score
+      FROM tf JOIN df USING (term) CROSS JOIN m),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY score DESC, term) AS rank FROM s WHERE score > 0)
+SELECT month, CAST(rank AS INTEGER) AS rank, term, tf, score FROM r WHERE rank <= 10
+"""
+
+LEXICON_COVERAGE_SQL = r"""
+WITH enriched AS (""" + ENRICHED_SQL + r"""),
+x AS (SELECT text_cleaned, unnest(regexp_extract_all(text_cleaned, '[a-z0-9]{2,}')) AS tok
+      FROM (SELECT DISTINCT text_cleaned FROM enriched)),
+h AS (SELECT DISTINCT x.text_cleaned AS hit_text FROM x JOIN lexicon l ON l.word = x.tok AND l.kind = 'polarity')
+SELECT language, count(*) AS tweets, count(h.hit_text) AS hit_rows,
+       CAST(count(h.hit_text) AS DOUBLE) / count(*) AS coverage
+FROM enriched e LEFT JOIN h ON h.hit_text = e.text_cleaned GROUP BY language
+"""
