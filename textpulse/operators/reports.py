@@ -348,3 +348,39 @@ DAILY_VOLUME_ANOMALIES_SQL = _over_enriched(_CALENDAR + r"""
 z AS (SELECT *, CASE WHEN std28 IS NOT NULL AND std28 <> 0 THEN (tweets - mean28) / std28 END AS z FROM s)
 SELECT date, tweets, mean28, std28, z, coalesce(abs(z) >= 3, false) AS anomaly FROM z
 """)
+
+# Posts with their distinct lower-cased hashtags; the single-quoted lists are
+# read as JSON after swapping the quote character.
+_TAGGED = r"""
+, tagged AS (
+  SELECT row_number() OVER () AS rid, date, sentiment_analysis,
+         CASE WHEN json_valid(replace(hashtags, chr(39), chr(34)))
+              THEN list_distinct(list_filter(list_transform(
+                     CAST(json_extract_string(replace(hashtags, chr(39), chr(34)), '$[*].text') AS VARCHAR[]),
+                     lambda x: lower(x)), lambda x: x IS NOT NULL))
+              ELSE [] END AS tags
+  FROM enriched),
+tags AS (SELECT rid, date, sentiment_analysis, unnest(tags) AS hashtag FROM tagged)
+"""
+
+HASHTAG_SENTIMENT_COUNTS_SQL = _over_enriched(_TAGGED + r"""
+SELECT hashtag, sentiment_analysis AS label, count(*) AS tweets FROM tags GROUP BY 1, 2
+""")
+
+TOP_HASHTAGS_PER_DAY_SQL = _over_enriched(_TAGGED + r"""
+, c AS (SELECT date, hashtag, count(*) AS tweets FROM tags WHERE date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY tweets DESC, hashtag) AS rank FROM c)
+SELECT date, CAST(rank AS INTEGER) AS rank, hashtag, tweets FROM r WHERE rank <= 5
+""")
+
+TRENDING_HASHTAGS_SQL = _over_enriched(_TAGGED + r"""
+, c AS (SELECT date, hashtag, count(*) AS tweets FROM tags WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT a.date, a.hashtag, a.tweets, coalesce(b.tweets, 0) AS prev_tweets,
+       CAST(a.tweets + 1 AS DOUBLE) / (coalesce(b.tweets, 0) + 1) AS lift
+FROM c a LEFT JOIN c b ON b.hashtag = a.hashtag AND CAST(b.date AS DATE) + 1 = CAST(a.date AS DATE)
+""")
+
+HASHTAG_COOCCURRENCE_SQL = _over_enriched(_TAGGED + r"""
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS tweets
+FROM tags a JOIN tags b ON a.rid = b.rid AND a.hashtag < b.hashtag GROUP BY 1, 2
+""")
