@@ -10,7 +10,8 @@ from textpulse.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="textpulse-tests-")
     session = build_session(master="local[4]", shuffle_partitions=4, driver_memory="4g",
-                            extra={"spark.checkpoint.dir": scratch})
+                            extra={"spark.checkpoint.dir": scratch,
+                                   "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setCheckpointDir(scratch)
     yield session
 

@@ -1,6 +1,7 @@
 """The Python hooks agree with the native operators."""
 
 import re
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -52,8 +53,9 @@ def test_table_sink_and_manifest_filter(spark, small):
     feeds = manifest_filter(file_manifest(t.lake_objects), prefix="data/", suffixes=(".csv.gz",))
     assert feeds.where(~F.col("object_path").startswith("data/")).count() == 0
     df = spark.createDataFrame([("2022-01-01", 1), ("2022-01-02", 2)], "date string, n int")
-    write_table(df, "sink_check", mode="overwrite")
-    write_table(df, "sink_check", mode="append")
-    assert spark.table("sink_check").count() == 4
+    name = "sink_check_" + uuid.uuid4().hex[:8]
+    write_table(df, name, mode="overwrite")
+    write_table(df, name, mode="append")
+    assert spark.table(name).count() == 4
     scored = spark.createDataFrame([("very good",)], "t string").select(polarity("t", LEXICON).alias("p"))
     assert abs(scored.collect()[0].p - 0.9) < 1e-6
