@@ -144,9 +144,9 @@ def activity_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def chain_sessions(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Merge per-account time intervals (``_start``, ``_end`` in epoch micros,
-    ``_posts``) into sessions: an interval joins the one before it when it
-    starts at most ``gap`` after that one's end. Intervals must not overlap,
-    as is the case for sessions of disjoint pieces and for single posts.
+    ``_posts``) into sessions: an interval joins the session before it when it
+    starts at most ``gap`` after the latest end seen so far, so overlapping
+    intervals (a stored session and a late post inside it) merge as well.
     """
     gap = gap_minutes * 60_000_000
     w2 = Window.partitionBy("userid").orderBy("_start", "_end")
