@@ -139,3 +139,15 @@ def test_latest_profiles_order(spark):
     ]
     got = {r.userid: (r.username, r.rows) for r in latest_profiles(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: ("a", 4), 2: ("y", 2)}
+
+
+def test_lag_median_independent_of_bucket_size(spark, small):
+    from textpulse.operators.enrich import enrich_tweets
+    from textpulse.operators.quality import extraction_lag_report
+    from textpulse.tables import Tables
+
+    t = Tables(spark, small)
+    enriched = enrich_tweets(t.tweet_rows, t.lexicon()).cache()
+    results = [sorted(map(tuple, extraction_lag_report(enriched, bucket_seconds=b).collect()))
+               for b in (1, 97, 3600, 10 ** 9)]
+    assert all(r == results[0] for r in results[1:])

@@ -81,29 +81,42 @@ def file_quality_report(rows: DataFrame, file_column: str = "file_name") -> Data
     )
 
 
-def extraction_lag_report(enriched: DataFrame) -> DataFrame:
+def extraction_lag_report(enriched: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Per posting day: rows, late (> 1 day) and clock-skewed (< 0) rows, and
     the exact median and largest collection lag in seconds.
 
-    The median is the ceil(rows / 2)-th smallest lag. It is found from a
-    (day, lag) histogram with a running sum, so no day's lags are ever held in
-    memory together and repeated lags cost one row.
+    The median is the ceil(rows / 2)-th smallest lag, found in two steps so
+    that no day's lags are ever sorted in one task: a histogram of lags per
+    (day, hour bucket) locates the bucket holding the median rank and the rank
+    left to go inside it; then only that bucket's distinct lags are counted and
+    ranked. Both windows run over aggregated rows -- buckets of a day, and
+    distinct lags of one bucket.
     """
     rows = enriched.where(F.col("tweet_creation_date").isNotNull() & F.col("extractedts").isNotNull())
     lags = rows.select("date", seconds_between("extractedts", "tweet_creation_date").alias("lag"))
-    hist = lags.groupBy("date", "lag").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("date").orderBy("lag")
+    lags = lags.withColumn("_b", F.floor(F.col("lag") / bucket_seconds))
+    per_bucket = lags.groupBy("date", "_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("lag") > _LATE_SECONDS).cast("long").alias("late"),
+        F.count_if(F.col("lag") < 0).cast("long").alias("neg"),
+        F.max("lag").alias("mx"))
     day = Window.partitionBy("date")
-    hist = hist.withColumn("_cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    hist = hist.withColumn("_rows", F.sum("n").over(day))
-    hist = hist.withColumn("_mid", F.ceil(F.col("_rows") / 2))
-    return hist.groupBy("date").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("lag") > _LATE_SECONDS, F.col("n")).otherwise(0)).cast("long").alias("late_rows"),
-        F.sum(F.when(F.col("lag") < 0, F.col("n")).otherwise(0)).cast("long").alias("negative_rows"),
-        F.min(F.when(F.col("_cum") >= F.col("_mid"), F.col("lag"))).alias("median_lag_seconds"),
-        F.max("lag").alias("max_lag_seconds"),
-    )
+    upto = Window.partitionBy("date").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (per_bucket.withColumn("_rows", F.sum("n").over(day))
+              .withColumn("_cum", F.sum("n").over(upto))
+              .withColumn("_mid", F.ceil(F.col("_rows") / 2)))
+    holder = ranked.where((F.col("_cum") >= F.col("_mid")) & (F.col("_cum") - F.col("n") < F.col("_mid"))).select(
+        "date", "_b", (F.col("_mid") - (F.col("_cum") - F.col("n"))).alias("_need"))
+    inside = lags.join(holder, ["date", "_b"]).groupBy("date", "lag", "_need").agg(F.count(F.lit(1)).alias("k"))
+    inner = Window.partitionBy("date").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_c", F.sum("k").over(inner))
+    median = inside.where(F.col("_c") >= F.col("_need")).groupBy("date").agg(
+        F.min("lag").alias("median_lag_seconds"))
+    totals = per_bucket.groupBy("date").agg(
+        F.sum("n").alias("rows"), F.sum("late").cast("long").alias("late_rows"),
+        F.sum("neg").cast("long").alias("negative_rows"), F.max("mx").alias("max_lag_seconds"))
+    out = totals.join(median, "date", "left")
+    return out.select("date", "rows", "late_rows", "negative_rows", "median_lag_seconds", "max_lag_seconds")
 
 
 # Reference SQL (DuckDB, over a view named tweet_rows) of the quality reports.
