@@ -41,3 +41,15 @@ def test_parse_and_quarantine(spark):
     assert flagged == {("in/a.csv.gz", 3): (18, ["retweetcount"]), ("in/a.csv.gz", 4): (15, []),
                        ("in/a.csv.gz", 5): (19, [])}
     assert good.count() + len(flagged) == len(rows)
+
+
+def test_scan_keeps_literal_file_names(spark, tmp_path):
+    from textpulse.sources.csv_scan import scan_tweet_csv
+
+    folder = tmp_path / "day folder" / "2022"
+    folder.mkdir(parents=True)
+    name = "feed a+b%c.csv.gz"
+    record = _record()
+    (folder / name).write_bytes(gzip.compress((HEADER + "\n" + record + "\n").encode()))
+    rows = scan_tweet_csv(spark, str(tmp_path)).collect()
+    assert [(r.filename, r.userid, r.acctdesc) for r in rows] == [(name, 11, 'a, "quoted"\nbio')]
