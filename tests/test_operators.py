@@ -151,3 +151,22 @@ def test_lag_median_independent_of_bucket_size(spark, small):
     results = [sorted(map(tuple, extraction_lag_report(enriched, bucket_seconds=b).collect()))
                for b in (1, 97, 3600, 10 ** 9)]
     assert all(r == results[0] for r in results[1:])
+
+
+def test_session_batches_are_replay_safe(spark):
+    from textpulse.plans import merge
+    from textpulse.session import new_run_folder
+    from textpulse.streaming.jobs import apply_session_batch
+
+    rows = _posts(n_posts=300, seed=11)
+    df = spark.createDataFrame(rows, POSTS_SCHEMA)
+    first = spark.createDataFrame(rows[::2], POSTS_SCHEMA)
+    second = spark.createDataFrame(rows[1::2], POSTS_SCHEMA)
+    run = new_run_folder(spark, "test-sessions")
+    posts, sessions = f"{run}/posts", f"{run}/sessions"
+    apply_session_batch(spark, second, 0, posts, sessions)
+    apply_session_batch(spark, first, 1, posts, sessions)
+    apply_session_batch(spark, first, 1, posts, sessions)  # a replayed batch
+    got = merge.read_keyed_table(spark, sessions).drop("_v")
+    want = accounts.activity_sessions(df)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
