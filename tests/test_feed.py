@@ -41,6 +41,8 @@ def test_parse_and_quarantine(spark):
     assert flagged == {("in/a.csv.gz", 3): (18, ["retweetcount"]), ("in/a.csv.gz", 4): (15, []),
                        ("in/a.csv.gz", 5): (19, [])}
     assert good.count() + len(flagged) == len(rows)
+    texts = {r.record_number: r.raw_text for r in bad.collect()}
+    assert texts[3] == _record(retweets="many")
 
 
 def test_scan_keeps_literal_file_names(spark, tmp_path):
