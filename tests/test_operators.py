@@ -150,6 +150,7 @@ def test_lag_median_independent_of_bucket_size(spark, small):
     enriched = enrich_tweets(t.tweet_rows, t.lexicon()).cache()
     results = [sorted(map(tuple, extraction_lag_report(enriched, bucket_seconds=b).collect()))
                for b in (1, 97, 3600, 10 ** 9)]
+    enriched.unpersist()
     assert all(r == results[0] for r in results[1:])
 
 

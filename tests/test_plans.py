@@ -9,6 +9,8 @@ from textpulse.tables import Tables
 
 
 def _plan(df) -> str:
+    # cached tables from other tests would show their own plans inside this one
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
