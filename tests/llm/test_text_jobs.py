@@ -47,7 +47,7 @@ def odd_texts():
 def test_repeated_strings_go(spark):
     texts = odd_texts()
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
-    got = {r.doc_id: r for r in substrings.remove_repeats(docs, F.col("doc_id"), doc_id=F.col("doc_id")).collect()}
+    got = {r.doc_id: r for r in substrings.remove_repeats(docs).collect()}
     assert len(got) == len(texts)
     for i, want in enumerate(removed_by_brute_force(texts, 200)):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == want, i
@@ -55,7 +55,7 @@ def test_repeated_strings_go(spark):
 
 
 def test_repeated_strings_of_no_documents(spark):
-    assert substrings.remove_repeats(spark.createDataFrame([], DOCS), F.col("doc_id"), doc_id=F.col("doc_id")).count() == 0
+    assert substrings.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
 
 def test_encoding_equals_the_tokenizer(spark):

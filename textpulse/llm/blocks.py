@@ -15,15 +15,17 @@ plans of one query share that exchange.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASK = "block int, bucket int, keys binary"
-ANSWER = "block int, bucket int, question int, answers binary"
+ASK = "block long, bucket int, keys binary"
+ANSWER = "block long, bucket int, question int, answers binary"
 
 
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
@@ -37,11 +39,48 @@ def dealt(docs: DataFrame, blocks: int, text: Column, **columns: Column) -> Data
     A row's block follows from its text and the named columns, so that a task that
     runs again deals alike. Copies of a text are spread only if a column tells them apart.
     """
-    return docs.select(F.pmod(F.xxhash64(*columns.values(), F.length(text)), F.lit(blocks)).cast("int").alias("block"),
+    return docs.select(F.pmod(F.xxhash64(*columns.values(), F.length(text)), F.lit(blocks)).alias("block"),
                        F.coalesce(text, F.lit("")).alias("text"),
                        *[c.alias(name) for name, c in columns.items()])
 
 
+def parcels(docs: DataFrame, text: str, most_bytes: int) -> DataFrame:
+    """Documents in compressed parcels: ``block``, an id from the content, and ``rows``.
+
+    Parcels hold neighbouring rows of one input partition with up to ``most_bytes`` of text (a
+    longer text has one for itself). They cross the network in about half the bytes of plain rows.
+    """
+    def parcel(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for batch in rows:
+                out.write_batch(batch)
+        packed = sink.getvalue().to_pybytes()
+        block = int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True)
+        return pa.record_batch({"block": pa.array([block], pa.int64()), "rows": pa.array([packed], pa.binary())})
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy()
+            start = 0
+            for i, more in enumerate(sizes):
+                if size + more > most_bytes and size:
+                    yield parcel([*held, batch[start:i]])
+                    held, size, start = [], 0, i
+                size += int(more)
+            held.append(batch[start:])
+        if held:
+            yield parcel(held)
+
+    return docs.mapInArrow(packed, "block long, rows binary")
+
+
+def unpacked(table: pa.Table) -> pa.Table:
+    """The documents of a group of parcels."""
+    return pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in table["rows"])
+
+
 def ask(blocks: DataFrame, keys: Callable[..., dict[int, bytes]], earlier: DataFrame | None = None) -> DataFrame:
     """Packed keys of each block, one row for each bucket that it has keys for.
 
@@ -50,7 +89,7 @@ def ask(blocks: DataFrame, keys: Callable[..., dict[int, bytes]], earlier: DataF
     def asked(table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
         packed = keys(table) if answers is None else keys(table, by_question(answers))
         block = table["block"][0].as_py() if len(table) else 0
-        return pa.table({"block": pa.array([block] * len(packed), pa.int32()),
+        return pa.table({"block": pa.array([block] * len(packed), pa.int64()),
                          "bucket": pa.array(packed.keys(), pa.int32()),
                          "keys": pa.array(packed.values(), pa.binary())})
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import struct
 import zlib
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,17 +54,12 @@ def _pieces(model: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def _pack(parts: list[bytes]) -> bytes:
-    return struct.pack(f"<{len(parts) + 1}I", len(parts), *map(len, parts)) + b"".join(parts)
+def _pack(parts: list[str]) -> bytes:
+    return zstandard.compress(json.dumps(parts, ensure_ascii=False).encode())
 
 
-def _unpack(packed: bytes) -> list[bytes]:
-    n = struct.unpack_from("<I", packed)[0]
-    at, out = 4 + 4 * n, []
-    for size in struct.unpack_from(f"<{n}I", packed, 4):
-        out.append(packed[at:at + size])
-        at += size
-    return out
+def _unpack(packed: bytes) -> list[str]:
+    return json.loads(zstandard.decompress(packed))
 
 
 def _distinct_words(texts: pa.ChunkedArray, buckets: int) -> dict[int, list[str]]:
@@ -89,41 +85,47 @@ def encode(docs: DataFrame, model: str, row_id: str = "doc_id", text: str = "tex
     ``decoded_sha256`` (of the text decoded from the ids), which are small whatever
     the length of a text.
     """
-    size = blocks.text_bytes(docs, text)
-    buckets = size // BUCKET_BYTES + 1
-    texts = blocks.dealt(docs, size // BLOCK_BYTES + 1, F.col(text), row_id=F.col(row_id))
+    buckets = blocks.text_bytes(docs, text) // BUCKET_BYTES + 1
+    texts = blocks.parcels(docs.select(F.col(row_id).alias("row_id"), F.coalesce(text, F.lit("")).alias("text")),
+                           "text", BLOCK_BYTES)
 
     def answers(packed: list[bytes]) -> list[bytes]:
         asked = [_unpack(p) for p in packed]
         words = list(dict.fromkeys(w for part in asked for w in part))
-        ids: dict[bytes, bytes] = {}
-        for at in range(0, len(words), 50_000):
-            some = words[at:at + 50_000]
-            encoded = _tokenizer(model).encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            ids.update((w, ",".join(map(str, e.ids)).encode()) for w, e in zip(some, encoded, strict=True))
+        ids: dict[str, str] = {}
+        for at in range(0, len(words), 20_000):
+            some = words[at:at + 20_000]
+            encoded = _tokenizer(model).encode_batch_fast(some, add_special_tokens=False)
+            ids.update((w, ",".join(map(str, e.ids))) for w, e in zip(some, encoded, strict=True))
         return [_pack([ids[w] for w in part]) for part in asked]
 
-    def use(table: pa.Table, answered: pa.Table) -> pa.Table:
+    def use(parcels: pa.Table, answered: pa.Table) -> pa.Table:
+        table = blocks.unpacked(parcels)
         ids: dict[str, str] = {}
         packed = blocks.by_question(answered).get(0, {})
         for bucket, words in _distinct_words(table["text"], buckets).items():
-            ids.update(zip(words, (i.decode() for i in _unpack(packed[bucket])), strict=True))
-        out = [",".join(map(ids.__getitem__, WORD.findall(t.as_py()))) for t in table["text"]]
+            ids.update(zip(words, _unpack(packed[bucket]), strict=True))
+        split = (WORD.findall(t.as_py()) for t in table["text"])
         if not digests:
-            return pa.table({row_id: table["row_id"],
-                             "ids": pa.array([[int(i) for i in x.split(",")] if x else [] for x in out],
-                                             pa.list_(pa.int32()))})
-        table_of = {str(i): piece for i, piece in enumerate(_pieces(model))}
-        spelled = {x: b"".join(map(table_of.__getitem__, x.split(","))) for x in ids.values()}
-        decoded = (b"".join([spelled[ids[w]] for w in WORD.findall(t.as_py())]) for t in table["text"])
-        return pa.table({row_id: table["row_id"],
-                         "n_tokens": pa.array([x.count(",") + 1 if x else 0 for x in out], pa.int64()),
-                         "ids_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in out],
-                         "decoded_sha256": [hashlib.sha256(x.decode("utf-8", "replace").encode()).hexdigest()
-                                            for x in decoded]})
-
-    asked = blocks.ask(texts, lambda table: {bucket: _pack([w.encode() for w in part]) for bucket, part
-                                             in _distinct_words(table["text"], buckets).items()})
+            found = [",".join(map(ids.__getitem__, words)) for words in split]
+            return pa.table({row_id: table["row_id"], "ids": pa.array(
+                [np.fromstring(x, np.int32, sep=",") for x in found], pa.list_(pa.int32()))})
+        piece = {str(i): piece for i, piece in enumerate(_pieces(model))}
+        spelled = {w: b"".join(map(piece.__getitem__, x.split(","))) for w, x in ids.items()}
+        out = []
+        for words in split:
+            found = ",".join(map(ids.__getitem__, words))
+            text = b"".join(map(spelled.__getitem__, words)).decode("utf-8", "replace")
+            out.append((found.count(",") + 1 if found else 0, hashlib.sha256(found.encode()).hexdigest(),
+                        hashlib.sha256(text.encode()).hexdigest()))
+        counts, of_ids, of_texts = zip(*out, strict=True) if out else ((), (), ())
+        return pa.table({row_id: table["row_id"], "n_tokens": pa.array(counts, pa.int64()),
+                         "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_texts, pa.string())})
+
+    def words_of(parcels: pa.Table) -> dict[int, bytes]:
+        return {b: _pack(words) for b, words in _distinct_words(blocks.unpacked(parcels)["text"], buckets).items()}
+
+    asked = blocks.ask(texts, words_of)
     kind = docs.schema[row_id].dataType.simpleString()
     schema = f"`{row_id}` {kind}, " + ("n_tokens bigint, ids_sha256 string, decoded_sha256 string"
                                        if digests else "ids array<int>")
@@ -140,5 +142,5 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """
     pieces = F.split(F.lit(",".join(p.hex() for p in _pieces(model))), ",")
     spelled = F.transform(F.col(ids), lambda i: F.coalesce(F.get(pieces, i), F.lit("")))
-    return encoded.withColumn("text", F.decode(F.unhex(F.array_join(spelled, "")), "UTF-8"))
+    return encoded.withColumn("text", F.make_valid_utf8(F.unhex(F.array_join(spelled, "")).cast("string")))
 

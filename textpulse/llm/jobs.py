@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.llm import bpe, mixing, substrings
+from textpulse.llm import bpe, mixing, neardup, quality, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,10 +31,24 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that the corpus repeats."""
-    docs = _table(spark, folder, "documents")
-    return substrings.remove_repeats(docs, F.col("doc_id"), doc_id=F.col("doc_id")).drop("kept")
+    return substrings.remove_repeats(_table(spark, folder, "documents")).drop("kept")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a 3 : 1 : 2 mix of the sources takes of every document, 150% of all words in total."""
     return mixing.mix_sources(_table(spark, folder, "documents"), [3, 1, 2], 1.5, keep=["doc_id"])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def labelled_bad(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels as (doc_id, bad): documents of low quality and toxic ones are bad."""
+    return _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+
+
+def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is bad, and whether to keep it."""
+    return quality.classify_quality(_table(spark, folder, "documents"), labelled_bad(spark, folder))

@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.llm import blocks
@@ -46,17 +46,20 @@ class Ranks:
     """Ranks of the fixed-length prefixes of a block's suffixes; equal strings have equal ranks."""
 
     def __init__(self, data: np.ndarray):
-        n = 1 << max(16, len(data).bit_length())
-        powers, self.inverse = _powers(n)
-        values = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
+        powers, self.inverse = _powers(1 << max(16, len(data).bit_length()))
+        terms = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)[data]
+        terms *= powers[:len(data)]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * powers[:len(data)], out=self.sums[1:])
+        np.cumsum(terms, out=self.sums[1:])
 
-    def __call__(self, at: np.ndarray, length: int) -> np.ndarray:
-        rank = (self.sums[at + length] - self.sums[at]) * self.inverse[at]
+    def __call__(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        rank = self.sums[at + length]
+        rank -= self.sums[at]
+        rank *= self.inverse[at]
         rank ^= rank >> np.uint64(32)
         rank *= np.uint64(0xD6E8FEB86659FD93)
-        return rank ^ rank >> np.uint64(29)
+        rank ^= rank >> np.uint64(29)
+        return rank
 
 
 def _buckets(unique: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
@@ -113,10 +116,13 @@ def _known(ranks: np.ndarray, buckets: int, answers: dict[int, bytes]) -> tuple[
 
 
 def _marked(size: int, starts: np.ndarray, length: int) -> np.ndarray:
-    """Places within ``length`` from any of the starts on."""
-    steps = np.bincount(starts, minlength=size + 1)[:size + 1]
-    steps = steps - np.bincount(np.minimum(starts + length, size), minlength=size + 1)[:size + 1]
-    return np.cumsum(steps[:size]) > 0
+    """Places within ``length`` from any of the sorted starts on."""
+    marks = np.zeros(size, bool)
+    if len(starts):
+        last = np.flatnonzero(np.diff(starts) > length)
+        for i, j in zip([starts[0], *starts[last + 1]], [*starts[last], starts[-1]], strict=True):
+            marks[max(i, 0):j + length] = True
+    return marks
 
 
 class Block:
@@ -128,12 +134,11 @@ class Block:
         self.length, self.buckets = length, buckets
         self.ranks = Ranks(self.data)
         sizes = np.diff(self.starts)
-        self.room = np.repeat(self.starts[1:], sizes) - np.arange(len(self.data))
-        offset = np.arange(len(self.data)) - np.repeat(self.starts[:-1], sizes)
-        covered = np.zeros(PERIOD, bool)
-        covered[list(COVER)] = True
-        self.cover = np.flatnonzero(covered[offset % PERIOD] & (self.room >= length - PERIOD + 1))
         self.long = np.flatnonzero(sizes >= length)
+        tile = np.add.outer(np.arange(0, sizes.max(initial=0), PERIOD), COVER).ravel()
+        ends = np.searchsorted(tile, sizes - (length - PERIOD), "left")
+        self.cover = np.concatenate([np.zeros(0, np.int64), *(
+            tile[:end] + start for end, start in zip(ends[self.long], self.starts[self.long], strict=True))])
 
     def samples(self) -> np.ndarray:
         """Ranks of all texts that are long enough, then of the short prefixes of cover suffixes."""
@@ -141,36 +146,39 @@ class Block:
         return np.concatenate([~texts, self.ranks(self.cover, self.length - PERIOD + 1)])
 
     def open(self, answers: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Positions that may start a repeated string, and whether their text is a copy.
+        """Positions that may start a repeated string, and the texts that are copies.
 
         Of a text's copies only the leading one stands for its strings.
         """
         many, leads = _known(self.samples(), self.buckets, answers.get(0, {}))
         n = len(self.long)
-        near = _marked(len(self.data) + PERIOD, self.cover[many[n:]], PERIOD)[PERIOD - 1:-1]
-        copy = np.zeros(len(self.starts) - 1, bool)
-        copy[self.long[many[:n]]] = True
-        stands = np.ones(len(self.starts) - 1, bool)
-        stands[self.long] = leads[:n]
-        at = np.flatnonzero(near & np.repeat(stands, np.diff(self.starts)) & (self.room >= self.length))
-        return at, np.repeat(copy, np.diff(self.starts))
+        near = _marked(len(self.data), self.cover[many[n:]] - PERIOD + 1, PERIOD)
+        for text, stands in zip(self.long, leads[:n], strict=True):
+            start, end = self.starts[text], self.starts[text + 1]
+            near[end - self.length + 1 if stands else start:end] = False
+        for text in np.flatnonzero(np.diff(self.starts) < self.length):
+            near[self.starts[text]:self.starts[text + 1]] = False
+        return np.flatnonzero(near), self.long[many[:n]]
 
     def removed(self, answers: dict) -> np.ndarray:
         """Marks every byte that a repeated string covers."""
-        at, copy = self.open(answers)
+        at, copies = self.open(answers)
         many, _ = _known(self.ranks(at, self.length), self.buckets, answers.get(1, {}))
-        return copy | _marked(len(self.data), at[many], self.length)
+        gone = _marked(len(self.data), at[many], self.length)
+        for text in copies:
+            gone[self.starts[text]:self.starts[text + 1]] = True
+        return gone
 
 
-def remove_repeats(docs: DataFrame, row_id: Column, text: str = "text", length: int = 200,
-                   **columns: Column) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, row_id: str = "doc_id", text: str = "text",
+                   keep: list[str] | None = None) -> DataFrame:
     """Removes each byte covered by a string of ``length`` bytes that starts anywhere else too.
 
     Texts count as UTF-8 bytes, null as empty; strings don't cross texts, may overlap, and are
     judged on the input. All occurrences go, the first one too. ``row_id`` spreads the copies
     of a text over blocks.
 
-    Returns for every row the named ``columns``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
+    Returns for every row the columns ``keep`` (default ``row_id``), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes), ``kept`` (the other bytes joined, binary) and ``kept_sha256``. Shorter texts
     than ``length`` stay whole.
     """
@@ -178,8 +186,8 @@ def remove_repeats(docs: DataFrame, row_id: Column, text: str = "text", length:
         raise ValueError(f"strings of under {2 * PERIOD - 66} bytes are too short for the cover")
     size = blocks.text_bytes(docs, text)
     buckets = size // BUCKET_BYTES + 1
-    texts = blocks.dealt(docs, size // BLOCK_BYTES + 1, F.col(text), row_id=row_id, row=F.struct(*[
-        c.alias(name) for name, c in columns.items()]))
+    texts = blocks.dealt(docs, size // BLOCK_BYTES + 1, F.col(text), row_id=F.col(row_id),
+                         row=F.struct(*(keep or [row_id])))
 
     def suffixes(table: pa.Table) -> Block:
         return Block(table["text"], length, buckets)
@@ -187,13 +195,16 @@ def remove_repeats(docs: DataFrame, row_id: Column, text: str = "text", length:
     def use(table: pa.Table, answered: pa.Table) -> pa.Table:
         block = suffixes(table)
         gone = block.removed(blocks.by_question(answered))
-        first = gone & ~np.concatenate([[False], gone[:-1]])
-        first[block.starts[:-1][np.diff(block.starts) > 0]] |= gone[block.starts[:-1][np.diff(block.starts) > 0]]
-        removed, spans = (np.concatenate([[0], np.cumsum(x)])[block.starts] for x in (gone, first))
-        kept = [block.data[i:j][~gone[i:j]].tobytes() for i, j in zip(block.starts[:-1], block.starts[1:], strict=True)]
+        removed, spans, kept = [], [], []
+        for start, end in zip(block.starts[:-1], block.starts[1:], strict=True):
+            data, marks = block.data[start:end], gone[start:end]
+            removed.append(int(np.count_nonzero(marks)))
+            spans.append(int(marks[0]) + int(np.count_nonzero(marks[1:] > marks[:-1])) if removed[-1] else 0)
+            kept.append((data[~marks] if removed[-1] else data).tobytes())
         return pa.table({"row": table["row"].combine_chunks(), "n_bytes": np.diff(block.starts),
-                         "n_removed": np.diff(removed), "n_spans": np.diff(spans), "kept": pa.array(kept, pa.binary()),
-                         "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]})
+                         "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
+                         "kept": pa.array(kept, pa.binary()),
+                         "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())})
 
     def near(table: pa.Table, answers: dict) -> dict[int, bytes]:
         block = suffixes(table)
