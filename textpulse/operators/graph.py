@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import mentioned_handles
+from ..session import work_root as use_checkpoints
 from .accounts import retweet_edges
 
 CHECKPOINT_EVERY = 2
@@ -76,34 +77,36 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     return ranks.select(F.col("node").alias("handle"), F.col("rank").alias("score"))
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 1000) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation.
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Connected components of an undirected graph by alternating star rounds.
 
-    Every vertex starts with its own name as label and repeatedly takes the
-    smallest label among itself and its neighbours; the fixed point labels
-    each component with its smallest vertex (code-point order). Returns
-    (node, component).
+    A large-star round links every vertex's greater neighbours to the smallest
+    vertex it knows, a small-star round does so with the lesser ones. Distances
+    shrink by a constant factor each time, so a chain of n vertices takes about
+    log(n) rounds; it ends when every vertex is linked to its component's smallest
+    one. Links with a null end are ignored. Returns (node, component).
     """
-    e = links.select(F.col(a).alias("x"), F.col(b).alias("y"))
-    both = e.union(e.select(F.col("y").alias("x"), F.col("x").alias("y"))).where(F.col("x") != F.col("y")).distinct()
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = e.select(F.col("x").alias("node")).union(e.select(F.col("y").alias("node"))).distinct() \
-        .withColumn("label", F.col("node"))
-    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
-    for round_no in range(1, max_rounds + 1):
-        offers = both.join(labels.select(F.col("node").alias("x"), "label"), "x").groupBy("y").agg(
-            F.min("label").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("y", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        new = _persist(new, round_no)
-        changed = new.where("_changed").count()
-        labels.unpersist()
-        labels = new.drop("_changed")
-        if changed == 0:
+    use_checkpoints(links.sparkSession)
+    given = links.select(F.col(a).alias("x"), F.col(b).alias("y")).dropna()
+    nodes = given.select(F.col("x").alias("node")).union(given.select("y")).distinct()
+    # each link is held as (greater, lesser)
+    stars = given.where("x != y").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")) \
+        .distinct().checkpoint()
+    before = None
+    while True:
+        both = stars.union(stars.select("y", "x"))
+        least = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("least"))
+        large = both.join(least, "x").where("y > x").select(F.col("y").alias("x"), F.col("least").alias("y")).distinct()
+        least = large.groupBy("x").agg(F.min("y").alias("least"))
+        small = large.join(least, "x").select(F.explode(F.array(
+            F.struct("x", F.col("least").alias("y")), F.struct(F.col("y").alias("x"), F.col("least").alias("y")))).alias("l"))
+        stars = small.select("l.*").where("x != y").distinct().checkpoint()
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    both.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+        before = now
+    return nodes.join(stars.select(F.col("x").alias("node"), F.col("y").alias("component")), "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
 
 
 def repost_handle_links(enriched: DataFrame) -> DataFrame:
