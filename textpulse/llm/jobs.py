@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.llm import bpe, mixing, neardup, quality, substrings
+from textpulse.llm import bpe, langid, mixing, neardup, quality, substrings, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,21 @@ def labelled_bad(spark: SparkSession, folder: str) -> DataFrame:
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is bad, and whether to keep it."""
     return quality.classify_quality(_table(spark, folder, "documents"), labelled_bad(spark, folder))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of them by id is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = langid.identify(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest embeddings of every twentieth one."""
+    return vectors.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def exact_top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly the 20 highest integer inner products of every twentieth embedding."""
+    return vectors.exact_top(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
