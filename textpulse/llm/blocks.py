@@ -16,15 +16,20 @@ plans of one query share that exchange.
 from __future__ import annotations
 
 import hashlib
+import json
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASK = "block long, bucket int, keys binary"
+#: Rows of a parcel, however short their texts.
+MOST_ROWS = 1 << 16
 ANSWER = "block long, bucket int, question int, answers binary"
 
 
@@ -48,7 +53,7 @@ def parcels(docs: DataFrame, text: str, most_bytes: int) -> DataFrame:
     """Documents in compressed parcels: ``block``, an id from the content, and ``rows``.
 
     Parcels hold neighbouring rows of one input partition with up to ``most_bytes`` of text (a
-    longer text has one for itself). They cross the network in about half the bytes of plain rows.
+    longer text has one for itself) and MOST_ROWS rows. They cross the network in about half the bytes of plain rows.
     """
     def parcel(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
@@ -60,15 +65,15 @@ def parcels(docs: DataFrame, text: str, most_bytes: int) -> DataFrame:
         return pa.record_batch({"block": pa.array([block], pa.int64()), "rows": pa.array([packed], pa.binary())})
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, rows = [], 0, 0
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy()
             start = 0
             for i, more in enumerate(sizes):
-                if size + more > most_bytes and size:
+                if size + more > most_bytes and size or rows == MOST_ROWS:
                     yield parcel([*held, batch[start:i]])
-                    held, size, start = [], 0, i
-                size += int(more)
+                    held, size, rows, start = [], 0, 0, i
+                size, rows = size + int(more), rows + 1
             held.append(batch[start:])
         if held:
             yield parcel(held)
@@ -130,3 +135,15 @@ def joined(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         starts.append(offsets[1:] - offsets[0] + at)
         at += int(offsets[-1] - offsets[0])
     return np.concatenate(parts) if parts else np.zeros(0, np.uint8), np.concatenate(starts)
+
+
+def bucket_of(word: str, buckets: int) -> int:
+    return zlib.crc32(word.encode()) % buckets
+
+
+def pack_strings(parts: list[str]) -> bytes:
+    return zstandard.compress(json.dumps(parts, ensure_ascii=False).encode())
+
+
+def unpack_strings(packed: bytes) -> list[str]:
+    return json.loads(zstandard.decompress(packed))

@@ -13,12 +13,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,21 +52,13 @@ def _pieces(model: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def _pack(parts: list[str]) -> bytes:
-    return zstandard.compress(json.dumps(parts, ensure_ascii=False).encode())
-
-
-def _unpack(packed: bytes) -> list[str]:
-    return json.loads(zstandard.decompress(packed))
-
-
 def _distinct_words(texts: pa.ChunkedArray, buckets: int) -> dict[int, list[str]]:
     words: dict[str, None] = {}
     for text in texts:
         words.update(dict.fromkeys(WORD.findall(text.as_py())))
     dealt: dict[int, list[str]] = {}
     for word in words:
-        dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
+        dealt.setdefault(blocks.bucket_of(word, buckets), []).append(word)
     return dealt
 
 
@@ -90,21 +80,21 @@ def encode(docs: DataFrame, model: str, row_id: str = "doc_id", text: str = "tex
                            "text", BLOCK_BYTES)
 
     def answers(packed: list[bytes]) -> list[bytes]:
-        asked = [_unpack(p) for p in packed]
+        asked = [blocks.unpack_strings(p) for p in packed]
         words = list(dict.fromkeys(w for part in asked for w in part))
         ids: dict[str, str] = {}
         for at in range(0, len(words), 20_000):
             some = words[at:at + 20_000]
             encoded = _tokenizer(model).encode_batch_fast(some, add_special_tokens=False)
             ids.update((w, ",".join(map(str, e.ids))) for w, e in zip(some, encoded, strict=True))
-        return [_pack([ids[w] for w in part]) for part in asked]
+        return [blocks.pack_strings([ids[w] for w in part]) for part in asked]
 
     def use(parcels: pa.Table, answered: pa.Table) -> pa.Table:
         table = blocks.unpacked(parcels)
         ids: dict[str, str] = {}
         packed = blocks.by_question(answered).get(0, {})
         for bucket, words in _distinct_words(table["text"], buckets).items():
-            ids.update(zip(words, _unpack(packed[bucket]), strict=True))
+            ids.update(zip(words, blocks.unpack_strings(packed[bucket]), strict=True))
         split = (WORD.findall(t.as_py()) for t in table["text"])
         if not digests:
             found = [",".join(map(ids.__getitem__, words)) for words in split]
@@ -123,7 +113,7 @@ def encode(docs: DataFrame, model: str, row_id: str = "doc_id", text: str = "tex
                          "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_texts, pa.string())})
 
     def words_of(parcels: pa.Table) -> dict[int, bytes]:
-        return {b: _pack(words) for b, words in _distinct_words(blocks.unpacked(parcels)["text"], buckets).items()}
+        return {b: blocks.pack_strings(words) for b, words in _distinct_words(blocks.unpacked(parcels)["text"], buckets).items()}
 
     asked = blocks.ask(texts, words_of)
     kind = docs.schema[row_id].dataType.simpleString()

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.llm import bpe, langid, mixing, neardup, quality, substrings, vectors
+from textpulse.llm import bpe, langid, mixing, neardup, passages, ppm, quality, substrings, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def exact_top_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the 20 highest integer inner products of every twentieth embedding."""
     return vectors.exact_top(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of them by id is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return ppm.score(_table(spark, folder, "documents"), ~held_out).withColumn("held_out", held_out)
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that occur nearly unchanged in several places."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

@@ -33,11 +33,23 @@ MINIMA = 3
 CHUNK = 400_000
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ x >> np.uint64(29)
 
 
+def plain_shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of five words within a text, and where each text's begin."""
+    if len(words) < SHINGLE:
+        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+    shingles = np.zeros(len(words) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        shingles = mixed(shingles + words[i:i + len(shingles)])
+    counts = np.maximum(np.diff(starts) - SHINGLE + 1, 0)
+    begins = np.concatenate([[0], np.cumsum(counts)])
+    return shingles[np.arange(begins[-1]) + np.repeat(starts[:-1] - begins[:-1], counts)], begins
+
+
 def labelled_shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' shingles, labelled by occurrence, and where each text's begin.
 
@@ -52,22 +64,22 @@ def labelled_shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray
     padded = np.concatenate([words, np.zeros(SHINGLE, np.uint64)])
     shingles = np.zeros(len(at), np.uint64)
     for i in range(SHINGLE):
-        shingles = _mixed(shingles + np.where(left > i, padded[at + i], np.uint64(i)))
+        shingles = mixed(shingles + np.where(left > i, padded[at + i], np.uint64(i)))
     text = np.repeat(np.arange(len(sizes), dtype=np.uint64), counts)
-    own = _mixed(shingles ^ text * np.uint64(0x9E3779B97F4A7C15))
+    own = mixed(shingles ^ text * np.uint64(0x9E3779B97F4A7C15))
     order = np.argsort(own, kind="stable")
     new = np.concatenate([[True], own[order][1:] != own[order][:-1]])[:len(own)]
     place = np.arange(len(own))
     label = np.empty(len(own), np.uint64)
     label[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    return _mixed(shingles + label * np.uint64(0xD6E8FEB86659FD93)), begins
+    return mixed(shingles + label * np.uint64(0xD6E8FEB86659FD93)), begins
 
 
 def sketches(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Order min-hash sketches, one row for each text."""
     counts, out = np.diff(begins), []
     for seed in np.random.default_rng(23).integers(0, 1 << 64, SKETCHES, np.uint64):
-        hashes, least = _mixed(shingles ^ seed), []
+        hashes, least = mixed(shingles ^ seed), []
         for _ in range(MINIMA):
             smallest = np.repeat(np.minimum.reduceat(hashes, begins[:-1]), counts)
             found = np.flatnonzero(hashes == smallest)
@@ -76,7 +88,7 @@ def sketches(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
             hashes[least[-1]] = np.uint64(0xFFFFFFFFFFFFFFFF)
         key = np.full(len(counts), seed, np.uint64)
         for at in np.sort(least, axis=0):
-            key = _mixed(key + shingles[at])
+            key = mixed(key + shingles[at])
         out.append(key)
     return np.stack(out, axis=1)
 

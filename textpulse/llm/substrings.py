@@ -85,13 +85,13 @@ def _flags(packed: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=n).astype(bool)
 
 
-def _asked(ranks: np.ndarray, buckets: int) -> dict[int, bytes]:
+def ask_ranks(ranks: np.ndarray, buckets: int) -> dict[int, bytes]:
     """Distinct ranks by bucket, and of each whether the block has it more than once."""
     unique, counts = np.unique(ranks, return_counts=True)
     return {b: _packed(unique[i:j], counts[i:j] > 1) for b, i, j in _buckets(unique, buckets)}
 
 
-def _answers(packed: list[bytes]) -> list[bytes]:
+def answer_ranks(packed: list[bytes]) -> list[bytes]:
     """Of all ranks of a bucket: has the corpus more than one, and is this block the first to have it?"""
     parts = [_unpacked(p) for p in packed]
     _, first, which, counts = np.unique(np.concatenate([r for r, _ in parts]), return_index=True,
@@ -104,7 +104,7 @@ def _answers(packed: list[bytes]) -> list[bytes]:
             for m, f in zip(np.split(many[which], ends), np.split(leads, ends), strict=True)]
 
 
-def _known(ranks: np.ndarray, buckets: int, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def known_ranks(ranks: np.ndarray, buckets: int, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For each of the ranks that were asked about: is it repeated, and is it the one that leads its copies?"""
     unique, first, which = np.unique(ranks, return_index=True, return_inverse=True)
     many, leads = np.zeros(len(unique), bool), np.zeros(len(ranks), bool)
@@ -150,7 +150,7 @@ class Block:
 
         Of a text's copies only the leading one stands for its strings.
         """
-        many, leads = _known(self.samples(), self.buckets, answers.get(0, {}))
+        many, leads = known_ranks(self.samples(), self.buckets, answers.get(0, {}))
         n = len(self.long)
         near = _marked(len(self.data), self.cover[many[n:]] - PERIOD + 1, PERIOD)
         for text, stands in zip(self.long, leads[:n], strict=True):
@@ -163,7 +163,7 @@ class Block:
     def removed(self, answers: dict) -> np.ndarray:
         """Marks every byte that a repeated string covers."""
         at, copies = self.open(answers)
-        many, _ = _known(self.ranks(at, self.length), self.buckets, answers.get(1, {}))
+        many, _ = known_ranks(self.ranks(at, self.length), self.buckets, answers.get(1, {}))
         gone = _marked(len(self.data), at[many], self.length)
         for text in copies:
             gone[self.starts[text]:self.starts[text + 1]] = True
@@ -208,10 +208,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, row_id: str = "doc_id", t
 
     def near(table: pa.Table, answers: dict) -> dict[int, bytes]:
         block = suffixes(table)
-        return _asked(block.ranks(block.open(answers)[0], length), buckets)
+        return ask_ranks(block.ranks(block.open(answers)[0], length), buckets)
 
-    first = blocks.answer(blocks.ask(texts, lambda table: _asked(suffixes(table).samples(), buckets)), _answers)
-    both = first.union(blocks.answer(blocks.ask(texts, near, first), _answers, 1))
+    first = blocks.answer(blocks.ask(texts, lambda table: ask_ranks(suffixes(table).samples(), buckets)), answer_ranks)
+    both = first.union(blocks.answer(blocks.ask(texts, near, first), answer_ranks, 1))
     row = texts.schema["row"].dataType.simpleString()
     out = (texts.groupBy("block").cogroup(both.groupBy("block"))
            .applyInArrow(use, f"row {row}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
