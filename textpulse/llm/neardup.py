@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
                      .where("node != hub").select("node", "hub", "sketches", "used", "key"), "met")
         checked = stored(compared(met.select("node", "hub").distinct()), "compared")
         links = links.union(checked.where("similar").select("node", "hub"))
-        left = met.join(checked.where("not similar"), ["node", "hub"], "left_semi")
+        left = met.join(checked.where("similar").select("node").distinct(), "node", "left_anti")
         if left.isEmpty():
             break
         rows = refined(left).dropDuplicates(["node", "used", "key"])
