@@ -16,6 +16,7 @@ _SCHEMA = "array<struct<text:string>>"
 def hashtag_list(hashtags) -> Column:
     """Distinct lower-cased hashtags of a post; empty for NULL or unparsable input."""
     col = F.col(hashtags) if isinstance(hashtags, str) else hashtags
-    parsed = F.from_json(col, _SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    whole = F.when(col.rlike(r"(?s)\A\s*\[.*\]\s*\z"), col)
+    parsed = F.from_json(whole, _SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     lowered = F.transform(parsed, lambda h: F.lower(h["text"]))
     return F.coalesce(F.array_distinct(F.filter(lowered, lambda t: t.isNotNull())), F.array().cast("array<string>"))

@@ -27,7 +27,7 @@ def data_quality_checks(rows: DataFrame) -> DataFrame:
     grouped records weighted by multiplicity. A comparison with a NULL side does
     not fail.
     """
-    grouped = rows.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = rows.groupBy(*RECORD_COLUMNS, "file_name").agg(F.count(F.lit(1)).alias("_n"))
 
     def fails(cond):
         return F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0)).cast("long")
@@ -37,7 +37,7 @@ def data_quality_checks(rows: DataFrame) -> DataFrame:
     for c in counters:
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
     lang = F.col("language")
-    unknown_lang = lang.isNull() | (~F.regexp_like(lang, F.lit("^[a-z]{2}$")) & (lang != "und"))
+    unknown_lang = lang.isNull() | (~F.regexp_like(lang, F.lit(r"^[a-z]{2}\z")) & (lang != "und"))
     totals = grouped.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total"),
         fails(F.col("tweetid").isNull()).alias("null_tweetid"),
