@@ -52,10 +52,17 @@ def _pieces(model: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def _distinct_words(texts: pa.ChunkedArray, buckets: int) -> dict[int, list[str]]:
-    words: dict[str, None] = {}
+def _split(texts: pa.ChunkedArray) -> tuple[list[list[str]], list[str]]:
+    """The words of every text, equal ones as one object, and all distinct words."""
+    words: dict[str, str] = {}
+    split = []
     for text in texts:
-        words.update(dict.fromkeys(WORD.findall(text.as_py())))
+        found = WORD.findall(text.as_py())
+        split.append([*map(words.setdefault, found, found)])
+    return split, [*words]
+
+
+def _by_bucket(words: list[str], buckets: int) -> dict[int, list[str]]:
     dealt: dict[int, list[str]] = {}
     for word in words:
         dealt.setdefault(blocks.bucket_of(word, buckets), []).append(word)
@@ -83,29 +90,34 @@ def encode(docs: DataFrame, model: str, row_id: str = "doc_id", text: str = "tex
         asked = [blocks.unpack_strings(p) for p in packed]
         words = list(dict.fromkeys(w for part in asked for w in part))
         ids: dict[str, str] = {}
+        pieces = _pieces(model)
         for at in range(0, len(words), 20_000):
             some = words[at:at + 20_000]
             encoded = _tokenizer(model).encode_batch_fast(some, add_special_tokens=False)
-            ids.update((w, ",".join(map(str, e.ids))) for w, e in zip(some, encoded, strict=True))
+            for word, found in zip(some, (e.ids for e in encoded), strict=True):
+                ids[word] = ",".join(map(str, found))
+                if digests and (back := b"".join([pieces[i] for i in found]).decode("utf-8", "replace")) != word:
+                    ids[word] += "=" + back
         return [blocks.pack_strings([ids[w] for w in part]) for part in asked]
 
     def use(parcels: pa.Table, answered: pa.Table) -> pa.Table:
         table = blocks.unpacked(parcels)
         ids: dict[str, str] = {}
         packed = blocks.by_question(answered).get(0, {})
-        for bucket, words in _distinct_words(table["text"], buckets).items():
+        split, distinct = _split(table["text"])
+        for bucket, words in _by_bucket(distinct, buckets).items():
             ids.update(zip(words, blocks.unpack_strings(packed[bucket]), strict=True))
-        split = (WORD.findall(t.as_py()) for t in table["text"])
         if not digests:
             found = [",".join(map(ids.__getitem__, words)) for words in split]
             return pa.table({row_id: table["row_id"], "ids": pa.array(
                 [np.fromstring(x, np.int32, sep=",") for x in found], pa.list_(pa.int32()))})
-        piece = {str(i): piece for i, piece in enumerate(_pieces(model))}
-        spelled = {w: b"".join(map(piece.__getitem__, x.split(","))) for w, x in ids.items()}
+        # words that decode to something else come with it
+        changed = {w: x.partition("=") for w, x in ids.items() if "=" in x}
+        ids |= {w: x for w, (x, _, _) in changed.items()}
         out = []
         for words in split:
             found = ",".join(map(ids.__getitem__, words))
-            text = b"".join(map(spelled.__getitem__, words)).decode("utf-8", "replace")
+            text = "".join([changed[w][2] if w in changed else w for w in words] if changed else words)
             out.append((found.count(",") + 1 if found else 0, hashlib.sha256(found.encode()).hexdigest(),
                         hashlib.sha256(text.encode()).hexdigest()))
         counts, of_ids, of_texts = zip(*out, strict=True) if out else ((), (), ())
@@ -113,7 +125,8 @@ def encode(docs: DataFrame, model: str, row_id: str = "doc_id", text: str = "tex
                          "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_texts, pa.string())})
 
     def words_of(parcels: pa.Table) -> dict[int, bytes]:
-        return {b: blocks.pack_strings(words) for b, words in _distinct_words(blocks.unpacked(parcels)["text"], buckets).items()}
+        _, distinct = _split(blocks.unpacked(parcels)["text"])
+        return {b: blocks.pack_strings(words) for b, words in _by_bucket(distinct, buckets).items()}
 
     asked = blocks.ask(texts, words_of)
     kind = docs.schema[row_id].dataType.simpleString()
