@@ -33,6 +33,6 @@ def test_dated_read_prunes_partitions(spark, small):
     t = Tables(spark, small)
     run = new_run_folder(spark, "plan-target")
     loads.initial_load(spark, t.tweet_rows, t.lake_objects, t.lexicon(), f"{run}/target", f"{run}/ledger")
-    day = loads.read_target(spark, f"{run}/target").where(F.col("date") == "2022-05-01")
+    day = loads.read_target(spark, f"{run}/target", f"{run}/ledger").where(F.col("date") == "2022-05-01")
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(date" in plan and "2022-05-01" in plan

@@ -73,3 +73,17 @@ def test_join_scorer_equals_inline(spark, small):
     inline = enrich_tweets(t.tweet_rows, t.lexicon())
     joined = enrich_tweets(t.tweet_rows, t.read("lexicon"))
     assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+
+
+def test_large_lexicon_works_in_every_job(spark, small):
+    from textpulse.functions.sentiment import MAX_INLINE_WORDS
+    from textpulse.operators import enrich, terms
+    from textpulse.tables import Tables
+
+    t = Tables(spark, small)
+    filler = spark.range(MAX_INLINE_WORDS).selectExpr("concat('zz', id, 'zz') AS word", "'polarity' AS kind", "5 AS weight")
+    large = t.read("lexicon").unionByName(filler)
+    rows = t.tweet_rows
+    for job in (lambda words: enrich.score_texts(rows, words),
+                lambda words: terms.lexicon_coverage(enrich.enrich_tweets(rows, words), words)):
+        assert sorted(map(tuple, job(large).collect()), key=repr) == sorted(map(tuple, job(t.lexicon()).collect()), key=repr)

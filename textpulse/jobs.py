@@ -17,7 +17,7 @@ from .tables import Tables
 
 
 def _enriched(t: Tables) -> DataFrame:
-    return enrich.enrich_tweets(t.tweet_rows, t.lexicon_for_enrichment())
+    return enrich.enrich_tweets(t.tweet_rows, t.lexicon())
 
 
 # --- enrichment -------------------------------------------------------------
@@ -231,7 +231,7 @@ def annotator_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_annotator_agreement(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return labels.lexicon_annotator_agreement(t.tweet_labels, _enriched(t), t.lexicon())
+    return labels.lexicon_annotator_agreement(t.tweet_labels, _enriched(t))
 
 
 
@@ -281,6 +281,22 @@ def file_load_status(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.file_load_status(Tables(spark, folder).load_ledger)
 
 
+def reconcile_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily file in bucket, ledger and collected rows, with its state."""
+    from .plans import audit
+
+    t = Tables(spark, folder)
+    return audit.reconcile_files(t.lake_objects, t.load_ledger, t.tweet_rows)
+
+
+def load_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, records, rows and duration of every load run."""
+    from .plans import audit
+
+    t = Tables(spark, folder)
+    return audit.load_run_summary(t.load_ledger, t.tweet_rows)
+
+
 # --- loads ------------------------------------------------------------------
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +307,7 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_folder(spark, "initial_load")
     loads.initial_load(spark, t.tweet_rows, t.lake_objects, t.lexicon(), f"{run}/target", f"{run}/ledger")
-    return loads.read_target(spark, f"{run}/target")
+    return loads.read_target(spark, f"{run}/target", f"{run}/ledger")
 
 
 def delta_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +322,7 @@ def delta_load(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "delta_load")
     files = names_in_zone(t.lake_objects, "delta")
     result = loads.delta_load(spark, t.tweet_rows, files, t.lexicon(), f"{run}/target", f"{run}/ledger", run_id=2)
-    appended = loads.read_target(spark, f"{run}/target", with_run=True).where(F.col(loads.RUN) == result.run_id)
+    appended = loads.read_target(spark, f"{run}/target", f"{run}/ledger", with_run=True).where(F.col(loads.RUN) == result.run_id)
     return appended.drop(loads.RUN)
 
 

@@ -43,13 +43,17 @@ def derive_enriched(records: DataFrame, lexicon, file_column: str = "file_name")
         "cleaned_text": strip_retweet_marker("text"),
         "text_cleaned": scrub_text("text"),
     })
+    return with_sentiment(out, lexicon).select(*ENRICHED_COLUMNS)
+
+
+def with_sentiment(rows: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
+    """Add polarity and label of ``text_cleaned``, by a ``Lexicon`` or a word table of any size."""
     if isinstance(lexicon, DataFrame):
-        scores = score_texts_by_join(out.select("text_cleaned"), lexicon).select("text_cleaned", "sentiment")
-        out = out.join(scores, "text_cleaned", "left")
+        scores = score_texts_by_join(rows.select("text_cleaned"), lexicon).select("text_cleaned", "sentiment")
+        rows = rows.join(scores, "text_cleaned", "left")
     else:
-        out = out.withColumn("sentiment", polarity("text_cleaned", lexicon))
-    out = out.withColumn("sentiment_analysis", label("sentiment"))
-    return out.select(*ENRICHED_COLUMNS)
+        rows = rows.withColumn("sentiment", polarity("text_cleaned", lexicon))
+    return rows.withColumn("sentiment_analysis", label("sentiment"))
 
 
 def enrich_tweets(rows: DataFrame, lexicon, file_column: str = "file_name") -> DataFrame:
@@ -68,11 +72,10 @@ def clean_texts(rows: DataFrame) -> DataFrame:
     )
 
 
-def score_texts(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+def score_texts(rows: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     """Polarity and label of every distinct post body (NULL is one body)."""
     texts = rows.select("text").distinct().withColumn("text_cleaned", scrub_text("text"))
-    scored = texts.withColumn("sentiment", polarity("text_cleaned", lexicon))
-    return scored.withColumn("sentiment_analysis", label("sentiment"))
+    return with_sentiment(texts, lexicon).select("text", "text_cleaned", "sentiment", "sentiment_analysis")
 
 
 def score_texts_by_join(texts: DataFrame, lexicon_table: DataFrame, text_column: str = "text_cleaned") -> DataFrame:

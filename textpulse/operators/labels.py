@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import Lexicon, label, polarity, scrub_text
 from .ranking import latest_per_tweet
 
 
@@ -39,14 +38,13 @@ def annotator_agreement(tweet_labels: DataFrame) -> DataFrame:
     return agg.withColumn("rate", F.when(F.col("shared") > 0, F.col("agreed") / F.col("shared")).cast("double"))
 
 
-def lexicon_annotator_agreement(tweet_labels: DataFrame, enriched: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Confusion table of majority human labels against lexicon labels of the
-    post's latest collected text."""
+def lexicon_annotator_agreement(tweet_labels: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Confusion table of majority human labels against the lexicon labels of
+    each post's latest collected version. Only labelled posts are ranked."""
     majority = majority_labels(tweet_labels)
-    texts = latest_per_tweet(enriched).select("tweetid", "text")
-    joined = majority.join(texts, "tweetid")
-    scored = joined.withColumn("lexicon_label", label(polarity(scrub_text("text"), lexicon)))
-    return scored.groupBy("human_label", "lexicon_label").agg(F.count(F.lit(1)).alias("tweets"))
+    labelled = enriched.join(majority.select("tweetid"), "tweetid", "left_semi")
+    latest = latest_per_tweet(labelled).select("tweetid", F.col("sentiment_analysis").alias("lexicon_label"))
+    return majority.join(latest, "tweetid").groupBy("human_label", "lexicon_label").agg(F.count(F.lit(1)).alias("tweets"))
 
 
 # Reference SQL (DuckDB, over a view named tweet_labels) of annotator_agreement.

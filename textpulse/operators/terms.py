@@ -37,11 +37,17 @@ def distinctive_terms_per_month(enriched: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("month", "rank", "term", "tf", "score")
 
 
-def lexicon_coverage(enriched: DataFrame, lexicon: Lexicon) -> DataFrame:
+def lexicon_coverage(enriched: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     """Share of each language's posts with at least one scored word."""
+    if isinstance(lexicon, DataFrame):
+        scored = lexicon.where(F.col("kind") == "polarity").select(F.col("word").alias("token"))
+        words = enriched.select("text_cleaned").distinct().select("text_cleaned", F.explode(distinct_tokens("text_cleaned")).alias("token"))
+        hits = words.join(scored, "token", "left_semi").select("text_cleaned", F.lit(True).alias("hit")).distinct()
+        enriched, hit = enriched.join(hits, "text_cleaned", "left"), F.col("hit")
+    else:
+        hit = has_hit("text_cleaned", lexicon)
     agg = enriched.groupBy("language").agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.count_if(has_hit("text_cleaned", lexicon)).cast("long").alias("hit_rows"))
+        F.count(F.lit(1)).alias("tweets"), F.count_if(hit).cast("long").alias("hit_rows"))
     return agg.withColumn("coverage", (F.col("hit_rows") / F.col("tweets")).cast("double"))
 
 

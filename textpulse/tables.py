@@ -43,14 +43,11 @@ class Tables:
     def tweet_labels(self) -> DataFrame:
         return self.read("tweet_labels")
 
-    def lexicon(self) -> Lexicon:
-        """The lexicon, checked to be small enough to embed in query plans."""
-        return Lexicon.from_dataframe(self.read("lexicon"))
-
-    def lexicon_for_enrichment(self):
-        """The lexicon for ``enrich_tweets``: embedded when small, else the
-        table itself, which the enrichment then scores with a join."""
+    def lexicon(self) -> Lexicon | DataFrame:
+        """The lexicon, embedded in query plans when small; a larger one stays a
+        table, which scoring then joins."""
+        table = self.read("lexicon")
         try:
-            return self.lexicon()
+            return Lexicon.from_dataframe(table)
         except ValueError:
-            return self.read("lexicon")
+            return table
