@@ -45,6 +45,31 @@ def test_parse_and_quarantine(spark):
     assert texts[3] == _record(retweets="many")
 
 
+def test_line_ends_fractions_and_delivered_text(spark):
+    # made-up records: a lone CR inside a field, a fraction of seven digits, needless quotes
+    odd = _record(text='one\rtwo').replace("10:00:00.123456", "10:00:00.1234567")
+    quoted = _record(text='"plain"', retweets="many\r")
+    body = "\n".join([HEADER, odd, quoted]).encode()
+    df = spark.createDataFrame([("in/a.csv", body)], "object_path string, content binary")
+    first, second = feed.parse_feed_files(df).orderBy("record_number").collect()
+    assert first.text == "one\rtwo" and first.tweetcreatedts.microsecond == 123456 and second.text == "plain"
+    assert [r.raw_text for r in feed.quarantine(df)[1].collect()] == [quoted]
+
+
+def test_archive_members_stay_inside_the_output(spark, tmp_path):
+    import zipfile
+
+    from textpulse.sources.archives import extract_zip_archives
+
+    (tmp_path / "in").mkdir()
+    with zipfile.ZipFile(tmp_path / "in" / "a.zip", "w") as archive:
+        archive.writestr("../escaped.csv", "x")
+        archive.writestr("day/kept.csv", "y")
+    got = extract_zip_archives(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {r.member: r.status for r in got} == {"../escaped.csv": "outside", "day/kept.csv": "done"}
+    assert not (tmp_path / "escaped.csv").exists() and (tmp_path / "out" / "day" / "kept.csv").read_text() == "y"
+
+
 def test_scan_keeps_literal_file_names(spark, tmp_path):
     from textpulse.sources.csv_scan import scan_tweet_csv
 

@@ -41,8 +41,10 @@ def _unpack(prefix: str, output: str | None):
                     data = zf.read(info)
                     status = "listed"
                     if output is not None:
-                        dest = os.path.join(output, info.filename)
-                        if os.path.exists(dest):
+                        dest = os.path.normpath(os.path.join(output, info.filename))
+                        if not dest.startswith(os.path.normpath(output) + os.sep):
+                            status = "outside"
+                        elif os.path.exists(dest):
                             status = "exists" if os.path.getsize(dest) != len(data) else "done"
                         else:
                             os.makedirs(os.path.dirname(dest), exist_ok=True)
@@ -64,7 +66,8 @@ def extract_zip_archives(spark: SparkSession, root: str, output: str | None = No
     Returns one row per member: archive (path relative to ``root``), member
     name, uncompressed bytes, md5 and status ('done' when written to
     ``output``, 'listed' without an output folder, 'exists' when a different
-    file already holds that name, 'bad_archive' for unreadable archives).
+    file already holds that name, 'outside' when its name leads out of
+    ``output`` and it is not written, 'bad_archive' for unreadable archives).
     ``output`` must be a local or mounted shared path.
     """
     from .manifest import qualify
