@@ -5,10 +5,11 @@ occurred before, so all are distinct. For each of several hash functions a sketc
 takes the shingles with the smallest hashes and keeps them in text order: two texts
 share it if they have the same shingles in the same order, which edits leave mostly
 untouched and rearranged text does not. Texts that share a sketch are compared with
-one text of their bucket only, never pairwise; those it does not match are dealt again
-by two, three ... sketches together until they match one or are alone. Comparisons
-align both sequences within the band that the threshold allows. Links join texts to
-classes.
+one text of their bucket only, never pairwise: with the one that shares most sketches
+with others, since that is the original rather than one of its edited copies. Those it
+does not match are dealt again by two, three ... sketches together until they match one
+or are alone. Comparisons align both sequences within the band that the threshold
+allows. Links join texts to classes.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from textpulse.llm.store import stored
 from textpulse.operators.graph import connected_components
 
 SHINGLE = 5
-SKETCHES = 16
+SKETCHES = 24
 #: Shingles in a sketch.
-MINIMA = 3
+MINIMA = 5
 #: Shingles hashed at once; longer texts are hashed whole.
 CHUNK = 400_000
 
@@ -78,17 +79,23 @@ def labelled_shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray
 def sketches(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Order min-hash sketches, one row for each text."""
     counts, out = np.diff(begins), []
+    # nearly always the smallest hashes are among those below this limit, so only those are sorted
+    limits = np.where(counts > 8 * MINIMA, 8 * MINIMA / counts * 2.0**64, 0).astype(np.uint64) - np.uint64(1)
+    limit = np.repeat(limits, counts)
     for seed in np.random.default_rng(23).integers(0, 1 << 64, SKETCHES, np.uint64):
-        hashes, least = mixed(shingles ^ seed), []
-        for _ in range(MINIMA):
-            smallest = np.repeat(np.minimum.reduceat(hashes, begins[:-1]), counts)
-            found = np.flatnonzero(hashes == smallest)
-            text = np.searchsorted(begins, found, "right") - 1
-            least.append(found[np.unique(text, return_index=True)[1]])
-            hashes[least[-1]] = np.uint64(0xFFFFFFFFFFFFFFFF)
-        key = np.full(len(counts), seed, np.uint64)
-        for at in np.sort(least, axis=0):
-            key = mixed(key + shingles[at])
+        hashes = mixed(shingles ^ seed)
+        some = np.flatnonzero(hashes <= limit)
+        first = np.searchsorted(some, begins)
+        if (np.diff(first) < np.minimum(counts, MINIMA)).any():
+            some, first = np.arange(len(hashes)), begins
+        text = np.repeat(np.arange(len(counts)), np.diff(first))
+        order = np.lexsort((hashes[some], text))
+        least = order[np.arange(len(some)) - first[text] < MINIMA]
+        least.sort()
+        key, at = np.full(len(counts), seed, np.uint64), np.searchsorted(text[least], np.arange(len(counts) + 1))
+        for i in range(MINIMA):
+            more = at[:-1] + i < at[1:]
+            key[more] = mixed(key[more] + shingles[some[least[at[:-1][more] + i]]])
         out.append(key)
     return np.stack(out, axis=1)
 
@@ -150,7 +157,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
 
     Texts belong together if a chain of texts links them in which neighbours have at least
     ``threshold`` of their five-word shingles in common and in order, ignoring case and white
-    space. A pair at 0.8 shares no sketch, and may be missed, about once in 50,000.
+    space. A pair at 0.8 shares no sketch, and may be missed, about once in 10,000.
 
     Returns one row for each row of ``docs``: ``row_id``, ``class_id`` (the smallest id of the class,
     its own for a document that stands alone) and ``class_size``. Null, empty and blank texts each stand
@@ -159,17 +166,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
     spark = docs.sparkSession
     blank = ~F.coalesce(F.col(text).rlike(r"\S"), F.lit(False))
     named = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"),
-                        F.when(~blank, F.md5(text)).alias("node"))
+                        F.when(~blank, F.unhex(F.md5(text))).alias("node"))
     words = F.transform(F.split(F.trim(F.lower("text")), r"\s+"), lambda w: F.xxhash64(w))
     signed = stored(named.where("node is not null").select("node", words.alias("words"))
-                    .mapInArrow(_signed, "node string, sketches array<long>").dropDuplicates(["node"]), "sketches")
-
-    def refined(rows: DataFrame) -> DataFrame:
-        """Each row's key combined with every further sketch; the order of sketches doesn't matter."""
-        keys = F.transform("sketches", lambda s, i: F.struct(F.call_function("shiftleft", F.lit(1), i).alias("bit"), s.alias("own")))
-        return (rows.withColumn("more", F.explode(keys)).where(F.col("used").bitwiseAND(F.col("more.bit")) == 0)
-                .select("node", "sketches", F.col("used").bitwiseOR(F.col("more.bit")).alias("used"),
-                        F.col("key").bitwiseXOR(F.xxhash64("more.own", "more.bit")).alias("key")))
+                    .mapInArrow(_signed, "node binary, sketches array<long>").dropDuplicates(["node"]), "sketches")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """``similar`` for each pair (node, hub) of texts."""
@@ -183,23 +183,25 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
                     [alignment_similarity(x.as_py(), y.as_py(), threshold) >= threshold for x, y in texts], pa.bool_())})
 
         return (pairs.join(bodies, "node").join(bodies.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
-                .select("node", "text", "hub", "hub_text").mapInArrow(similar, "node string, hub string, similar boolean"))
+                .select("node", "text", "hub", "hub_text").mapInArrow(similar, "node binary, hub binary, similar boolean"))
 
-    links = spark.createDataFrame([], "node string, hub string")
-    rows = refined(signed.withColumns({"used": F.lit(0), "key": F.lit(0).cast("long")}))
+    dealt = signed.select("node", F.posexplode("sketches").alias("i", "key")).select(
+        "node", F.call_function("shiftleft", F.lit(1), "i").alias("used"), "key")
+    met = stored(dealt.join(dealt.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "met")
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list(F.struct("used", "key")).alias("shared"))
+    links, rows = spark.createDataFrame([], "node binary, hub binary"), met.drop("n")
     for _ in range(SKETCHES):
-        # half of the buckets compare with their first text and half with their last, so that
-        # the texts of a large class meet different ones
-        hubs = rows.groupBy("used", "key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-        met = stored(rows.join(hubs, ["used", "key"]).withColumn("hub", F.when(F.col("key") % 2 == 0, F.col("low"))
-                                                                 .otherwise(F.col("high")))
-                     .where("node != hub").select("node", "hub", "sketches", "used", "key"), "met")
+        weighed = rows.join(weights.select("node", "weight"), "node")
+        hubs = weighed.groupBy("used", "key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+        met = stored(rows.join(hubs.select("used", "key", F.col("hub.node").alias("hub")), ["used", "key"]).where("node != hub"), "met")
         checked = stored(compared(met.select("node", "hub").distinct()), "compared")
         links = links.union(checked.where("similar").select("node", "hub"))
         left = met.join(checked.where("similar").select("node").distinct(), "node", "left_anti")
         if left.isEmpty():
             break
-        rows = refined(left).dropDuplicates(["node", "used", "key"])
+        # each row's key combined with every further sketch that the text shares with others
+        rows = left.join(weights.select("node", F.explode("shared").alias("more")), "node").where("more.used > used").select(
+            "node", F.col("used").bitwiseOR(F.col("more.used")).alias("used"), F.xxhash64("key", "more.key").alias("key"))
     classes = connected_components(links, "node", "hub")
     grouped = named.select("id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = grouped.where("component is not null").groupBy("component").agg(
