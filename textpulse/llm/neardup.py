@@ -30,6 +30,8 @@ SHINGLE = 5
 SKETCHES = 24
 #: Shingles in a sketch.
 MINIMA = 5
+#: A key is combined with these many sketches after its last one. Of six sketches that two texts share, some two are that close.
+REACH = 4
 #: Shingles hashed at once; longer texts are hashed whole.
 CHUNK = 400_000
 
@@ -185,23 +187,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
         return (pairs.join(bodies, "node").join(bodies.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
                 .select("node", "text", "hub", "hub_text").mapInArrow(similar, "node binary, hub binary, similar boolean"))
 
-    dealt = signed.select("node", F.posexplode("sketches").alias("i", "key")).select(
-        "node", F.call_function("shiftleft", F.lit(1), "i").alias("used"), "key")
+    dealt = signed.select("node", F.posexplode("sketches").alias("last", "key"))
     met = stored(dealt.join(dealt.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "met")
-    weights = met.groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list(F.struct("used", "key")).alias("shared"))
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list(F.struct("last", "key")).alias("shared"))
     links, rows = spark.createDataFrame([], "node binary, hub binary"), met.drop("n")
     for _ in range(SKETCHES):
         weighed = rows.join(weights.select("node", "weight"), "node")
-        hubs = weighed.groupBy("used", "key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-        met = stored(rows.join(hubs.select("used", "key", F.col("hub.node").alias("hub")), ["used", "key"]).where("node != hub"), "met")
+        hubs = weighed.groupBy("last", "key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+        met = stored(rows.join(hubs.select("last", "key", F.col("hub.node").alias("hub")), ["last", "key"]).where("node != hub"), "met")
         checked = stored(compared(met.select("node", "hub").distinct()), "compared")
         links = links.union(checked.where("similar").select("node", "hub"))
         left = met.join(checked.where("similar").select("node").distinct(), "node", "left_anti")
         if left.isEmpty():
             break
-        # each row's key combined with every further sketch that the text shares with others
-        rows = left.join(weights.select("node", F.explode("shared").alias("more")), "node").where("more.used > used").select(
-            "node", F.col("used").bitwiseOR(F.col("more.used")).alias("used"), F.xxhash64("key", "more.key").alias("key"))
+        # each row's key combined with the next sketches that the text shares with others
+        following = F.filter("shared", lambda x: x["last"].between(F.col("last") + 1, F.col("last") + REACH))
+        rows = left.join(weights, "node").withColumn("more", F.explode(following)).select(
+            "node", F.col("more.last").alias("last"), F.xxhash64("key", "more.key").alias("key"))
     classes = connected_components(links, "node", "hub")
     grouped = named.select("id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = grouped.where("component is not null").groupBy("component").agg(
