@@ -74,7 +74,8 @@ class Level:
         context = codes >> np.uint64(8 * (ORDER - order) + 8) if order else np.zeros_like(codes)
         pairs, self.first, which = np.unique(context << np.uint64(8) | byte, return_index=True, return_inverse=True)
         own = np.bincount(which, counts, len(pairs))
-        _, node = np.unique(pairs >> np.uint64(8), return_inverse=True)
+        parents = pairs >> np.uint64(8)  # in order already
+        node = np.concatenate([[0], np.cumsum(parents[1:] != parents[:-1])])[:len(pairs)]
         self.pair_counts, self.pair_node, self.node = own, node, node[which]
         self.own = own[which]
         self.total = np.bincount(node, own)[self.node]
