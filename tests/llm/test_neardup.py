@@ -66,5 +66,26 @@ def test_classes_equal_brute_force(spark):
     assert all(got[i].class_size == want.count(want[i]) for i in range(len(texts)))
 
 
+def edited(draw, words, edits):
+    """Words with made-up ones at some places, far enough from each other to change five shingles each."""
+    copy = list(words)
+    for at in draw.choice(np.arange(5, len(copy) - 5, 5), edits, replace=False):
+        copy[at] = f"edit{draw.integers(1 << 40)}"
+    return copy
+
+
+def test_copies_of_copies_in_a_large_group(spark):
+    draw = np.random.default_rng(5)
+    origin = [f"w{i}" for i in range(204)]  # made-up words
+    texts = [origin] + [edited(draw, origin, 2) for _ in range(400)]
+    for _ in range(30):
+        copy = edited(draw, origin, 4)
+        texts += [copy, edited(draw, copy, 4)]
+    texts = [" ".join(t) for t in texts]
+    got = dict(near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).select("doc_id", "class_id").collect())
+    # every text is linked to the first by its own edits, or by those of the copy that it was made from
+    assert [got[i] for i in range(len(texts))] == [0] * len(texts)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0

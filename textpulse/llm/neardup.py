@@ -4,12 +4,13 @@ A text is the sequence of its five-word shingles, each labelled with how often i
 occurred before, so all are distinct. For each of several hash functions a sketch
 takes the shingles with the smallest hashes and keeps them in text order: two texts
 share it if they have the same shingles in the same order, which edits leave mostly
-untouched and rearranged text does not. Texts that share a sketch are compared with
-one text of their bucket only, never pairwise: with the one that shares most sketches
-with others, since that is the original rather than one of its edited copies. Those it
-does not match are dealt again by two, three ... sketches together until they match one
-or are alone. Comparisons align both sequences within the band that the threshold
-allows. Links join texts to classes.
+untouched and rearranged text does not. Texts that share a sketch are first compared
+with one text of their bucket: with the one that shares most sketches with others, since
+that is the original rather than one of its edited copies. Where it does not match them
+all, the others may still be linked to each other, so their common shingles are counted for
+all pairs at once, and pairs that have enough and are not linked yet are compared.
+Comparisons align both sequences within the band that the threshold allows. Links join
+texts to classes.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ SHINGLE = 5
 SKETCHES = 24
 #: Shingles in a sketch.
 MINIMA = 5
-#: A key is combined with these many sketches after its last one. Of six sketches that two texts share, some two are that close.
-REACH = 4
+#: Texts, and shingles, of a bucket that are held at once to count what they have in common.
+PACK, PACK_SHINGLES = 256, 500_000
 #: Shingles hashed at once; longer texts are hashed whole.
 CHUNK = 400_000
 
@@ -111,9 +112,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while start < len(batch):
             end = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK, "right")) - 1)
             shingles, begins = labelled_shingles(words[ends[start]:ends[end]], ends[start:end + 1] - ends[start])
-            rows = sketches(shingles, begins).view(np.int64)
-            yield pa.record_batch({"node": batch["node"][start:end], "sketches": pa.FixedSizeListArray.from_arrays(
-                rows.ravel(), SKETCHES).cast(pa.list_(pa.int64()))})
+            yield pa.record_batch({"node": batch["node"][start:end], "size": np.diff(begins),
+                                   "sketches": pa.FixedSizeListArray.from_arrays(
+                sketches(shingles, begins).view(np.int64).ravel(), SKETCHES).cast(pa.list_(pa.int64()))})
             start = end
 
 
@@ -131,12 +132,16 @@ def hash_word(word: str) -> int:
 
 
 def alignment_similarity(a: str, b: str, threshold: float) -> float:
-    """Shared shingles in equal order as a share of all shingles of both texts.
+    """Shared shingles in equal order as a share of all shingles of both texts."""
+    return aligned_share(_sequence(a), _sequence(b), threshold)
 
-    Only shingles whose places differ by no more than the threshold lets them are aligned;
+
+def aligned_share(one: np.ndarray, two: np.ndarray, threshold: float) -> float:
+    """Shared members in equal order as a share of all members of two sequences.
+
+    Only members whose places differ by no more than the threshold lets them are aligned;
     a result below the threshold may be too small.
     """
-    one, two = _sequence(a), _sequence(b)
     if min(len(one), len(two)) < threshold * max(len(one), len(two)):
         return 0.0
     band = (len(one) + len(two)) * (1 - threshold) / (1 + threshold) + 1
@@ -154,6 +159,45 @@ def alignment_similarity(a: str, b: str, threshold: float) -> float:
     return aligned / (len(one) + len(two) - aligned)
 
 
+def common_members(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many members every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, member, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[member] > 1
+    column = (np.cumsum(counts > 1) - 1)[member[shared]]
+    order = np.argsort(column)
+    owner, column = owner[shared][order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, (start, start + width))
+        has = np.zeros((len(sets), int(column[high - 1]) + 1 - start), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def missing_links(texts: list[np.ndarray], group: np.ndarray, pack: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """Similar pairs that link all texts which any similar pair links, besides those already in one ``group``.
+
+    Of two packs only pairs across them are looked at.
+    """
+    sizes, group = np.array([len(x) for x in texts]), group.copy()
+    common = common_members(texts)
+    open_ = np.triu(common / (sizes[:, None] + sizes - common) >= threshold, 1)
+    if pack.min() != pack.max():
+        open_ &= pack[:, None] != pack
+    while True:
+        open_ &= group[:, None] != group
+        i = int(open_.any(axis=1).argmax())
+        j = int(open_[i].argmax())
+        if not open_[i, j]:
+            return
+        open_[i, j] = False
+        if aligned_share(texts[i], texts[j], threshold) >= threshold:
+            yield i, j
+            group[group == group[j]] = group[i]
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
@@ -165,13 +209,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
     its own for a document that stands alone) and ``class_size``. Null, empty and blank texts each stand
     alone. Rows that share an id count one by one and share a class if their texts do.
     """
-    spark = docs.sparkSession
     blank = ~F.coalesce(F.col(text).rlike(r"\S"), F.lit(False))
     named = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"),
                         F.when(~blank, F.unhex(F.md5(text))).alias("node"))
     words = F.transform(F.split(F.trim(F.lower("text")), r"\s+"), lambda w: F.xxhash64(w))
     signed = stored(named.where("node is not null").select("node", words.alias("words"))
-                    .mapInArrow(_signed, "node binary, sketches array<long>").dropDuplicates(["node"]), "sketches")
+                    .mapInArrow(_signed, "node binary, size long, sketches array<long>").dropDuplicates(["node"]), "sketches")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """``similar`` for each pair (node, hub) of texts."""
@@ -187,23 +230,43 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
         return (pairs.join(bodies, "node").join(bodies.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
                 .select("node", "text", "hub", "hub_text").mapInArrow(similar, "node binary, hub binary, similar boolean"))
 
-    dealt = signed.select("node", F.posexplode("sketches").alias("last", "key"))
+    dealt = signed.select("node", "size", F.explode("sketches").alias("key"))
     met = stored(dealt.join(dealt.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "met")
-    weights = met.groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list(F.struct("last", "key")).alias("shared"))
-    links, rows = spark.createDataFrame([], "node binary, hub binary"), met.drop("n")
-    for _ in range(SKETCHES):
-        weighed = rows.join(weights.select("node", "weight"), "node")
-        hubs = weighed.groupBy("last", "key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-        met = stored(rows.join(hubs.select("last", "key", F.col("hub.node").alias("hub")), ["last", "key"]).where("node != hub"), "met")
-        checked = stored(compared(met.select("node", "hub").distinct()), "compared")
-        links = links.union(checked.where("similar").select("node", "hub"))
-        left = met.join(checked.where("similar").select("node").distinct(), "node", "left_anti")
-        if left.isEmpty():
-            break
-        # each row's key combined with the next sketches that the text shares with others
-        following = F.filter("shared", lambda x: x["last"].between(F.col("last") + 1, F.col("last") + REACH))
-        rows = left.join(weights, "node").withColumn("more", F.explode(following)).select(
-            "node", F.col("more.last").alias("last"), F.xxhash64("key", "more.key").alias("key"))
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"))
+    hubs = met.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    rows = stored(met.join(hubs.select("key", F.col("hub.node").alias("hub")), "key").where("node != hub"), "rows")
+    links = stored(compared(rows.select("node", "hub").distinct()).where("similar").select("node", "hub"), "links")
+
+    # texts that the hub of their bucket matches are linked; the others are compared with them and each other
+    others = rows.where("n > 2").join(links.withColumn("linked", F.lit(True)), ["node", "hub"], "left")
+    packs = F.ceil(F.greatest(F.count("*") / PACK, F.sum("size") / PACK_SHINGLES))
+    unsettled = others.groupBy("key").agg(packs.alias("packs"), F.count_if(F.isnull("linked")).alias("apart")).where("apart > 0")
+    packed = others.join(unsettled, "key").withColumn("pack", F.pmod(F.xxhash64("node"), "packs")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("packs") - 1)))
+    packed = stored(packed.select("node", "size", F.coalesce("linked", F.lit(False)).alias("linked"), "pack",
+                                  F.xxhash64("key", F.least("pack", "other"), F.greatest("pack", "other")).alias("meeting")), "packed")
+    tasks = (packed.agg(F.sum("size")).first()[0] or 0) // PACK_SHINGLES + 1
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.record_batch({"node": b["node"], "shingles": pa.array([_sequence(x.as_py()).tobytes() for x in b["text"]], pa.binary())})
+
+    def settled(table: pa.Table) -> pa.Table:
+        table = table.sort_by("meeting").combine_chunks()
+        meeting, out = table["meeting"].to_numpy(), []
+        cuts = [0, *np.flatnonzero(np.diff(meeting)) + 1, len(table)]
+        linked, pack = table["linked"].to_numpy(), table["pack"].to_numpy()
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            texts = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"][start:end]]
+            group = np.where(linked[start:end], -1, np.arange(end - start))
+            out += [(start + i, start + j) for i, j in missing_links(texts, group, pack[start:end], threshold)]
+        one, two = np.array(out, np.int64).reshape(-1, 2).T
+        return pa.table({"node": table["node"].take(pa.array(one)), "hub": table["node"].take(pa.array(two))})
+
+    wanted = named.join(packed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    bodies = wanted.select("node", "text").mapInArrow(sequences, "node binary, shingles binary")
+    more = (packed.join(bodies, "node").groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(settled, "node binary, hub binary"))
+    links = links.union(stored(more, "more"))
     classes = connected_components(links, "node", "hub")
     grouped = named.select("id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = grouped.where("component is not null").groupBy("component").agg(
