@@ -87,5 +87,15 @@ def test_copies_of_copies_in_a_large_group(spark):
     assert [got[i] for i in range(len(texts))] == [0] * len(texts)
 
 
+def test_near_copies_among_texts_of_one_template(spark):
+    draw = np.random.default_rng(6)
+    template, texts = [f"w{i}" for i in range(150)], []  # made-up words
+    for i in range(150):
+        own = template + [f"own{i}-{j}" for j in range(60)]
+        texts += [" ".join(own), " ".join(edited(draw, own, 4))]
+    got = dict(near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).select("doc_id", "class_id").collect())
+    assert [got[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
