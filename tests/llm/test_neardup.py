@@ -97,5 +97,14 @@ def test_near_copies_among_texts_of_one_template(spark):
     assert [got[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_short_texts_without_their_first_or_last_word(spark):
+    texts = []
+    for i in range(20):
+        words = [f"w{i}-{j}" for j in range(9 + i)]  # made-up words
+        texts += [" ".join(words), " ".join(words[1:]), " ".join(words[:-1])]
+    got = dict(near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).select("doc_id", "class_id").collect())
+    assert [got[i] for i in range(len(texts))] == [i - i % 3 for i in range(len(texts))]
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0

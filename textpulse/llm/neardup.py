@@ -31,6 +31,8 @@ SHINGLE = 5
 SKETCHES = 24
 #: Shingles in a sketch.
 MINIMA = 5
+#: Texts of up to so many shingles have sketches of fewer ones: they would share too few of the long ones.
+SHORT, SHORT_MINIMA = 100, 3
 #: Texts, and shingles, of a bucket that are held at once to count what they have in common.
 PACK, PACK_SHINGLES = 256, 500_000
 #: Shingles hashed at once; longer texts are hashed whole.
@@ -79,31 +81,44 @@ def labelled_shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray
     return mixed(shingles + label * np.uint64(0xD6E8FEB86659FD93)), begins
 
 
-def sketches(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
+def sketches(shingles: np.ndarray, begins: np.ndarray, minima: int = MINIMA) -> np.ndarray:
     """Order min-hash sketches, one row for each text."""
     counts, out = np.diff(begins), []
     # nearly always the smallest hashes are among those below this limit, so only those are sorted
-    limits = np.where(counts > 8 * MINIMA, 8 * MINIMA / counts * 2.0**64, 0).astype(np.uint64) - np.uint64(1)
+    limits = np.where(counts > 8 * minima, 8 * minima / counts * 2.0**64, 0).astype(np.uint64) - np.uint64(1)
     limit = np.repeat(limits, counts)
     for seed in np.random.default_rng(23).integers(0, 1 << 64, SKETCHES, np.uint64):
         hashes = mixed(shingles ^ seed)
         some = np.flatnonzero(hashes <= limit)
         first = np.searchsorted(some, begins)
-        if (np.diff(first) < np.minimum(counts, MINIMA)).any():
+        if (np.diff(first) < np.minimum(counts, minima)).any():
             some, first = np.arange(len(hashes)), begins
         text = np.repeat(np.arange(len(counts)), np.diff(first))
         order = np.lexsort((hashes[some], text))
-        least = order[np.arange(len(some)) - first[text] < MINIMA]
+        least = order[np.arange(len(some)) - first[text] < minima]
         least.sort()
-        key, at = np.full(len(counts), seed, np.uint64), np.searchsorted(text[least], np.arange(len(counts) + 1))
-        for i in range(MINIMA):
+        key, at = np.full(len(counts), seed + np.uint64(minima), np.uint64), np.searchsorted(text[least], np.arange(len(counts) + 1))
+        for i in range(minima):
             more = at[:-1] + i < at[1:]
             key[more] = mixed(key[more] + shingles[some[least[at[:-1][more] + i]]])
         out.append(key)
     return np.stack(out, axis=1)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def all_sketches(shingles: np.ndarray, begins: np.ndarray, threshold: float) -> pa.Array:
+    """Long sketches, short ones, or both, so that two texts whose sizes the threshold allows have a kind in common."""
+    counts = np.diff(begins)
+    keys, known = np.zeros((2, len(counts), SKETCHES), np.uint64), np.stack([counts >= threshold * SHORT, counts <= SHORT])
+    for kind, minima in enumerate((MINIMA, SHORT_MINIMA)):
+        some = known[kind]
+        if some.any():
+            keys[kind, some] = sketches(shingles[np.repeat(some, counts)], np.concatenate([[0], np.cumsum(counts[some])]), minima)
+    held = known.sum(axis=0) * SKETCHES
+    flat = keys.transpose(1, 0, 2)[known.T].ravel().view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(held)]), pa.int32()), flat)
+
+
+def _signed(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch["words"]
         ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
@@ -113,8 +128,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK, "right")) - 1)
             shingles, begins = labelled_shingles(words[ends[start]:ends[end]], ends[start:end + 1] - ends[start])
             yield pa.record_batch({"node": batch["node"][start:end], "size": np.diff(begins),
-                                   "sketches": pa.FixedSizeListArray.from_arrays(
-                sketches(shingles, begins).view(np.int64).ravel(), SKETCHES).cast(pa.list_(pa.int64()))})
+                                   "sketches": all_sketches(shingles, begins, threshold)})
             start = end
 
 
@@ -214,7 +228,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
                         F.when(~blank, F.unhex(F.md5(text))).alias("node"))
     words = F.transform(F.split(F.trim(F.lower("text")), r"\s+"), lambda w: F.xxhash64(w))
     signed = stored(named.where("node is not null").select("node", words.alias("words"))
-                    .mapInArrow(_signed, "node binary, size long, sketches array<long>").dropDuplicates(["node"]), "sketches")
+                    .mapInArrow(lambda batches: _signed(batches, threshold), "node binary, size long, sketches array<long>")
+                    .dropDuplicates(["node"]), "sketches")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """``similar`` for each pair (node, hub) of texts."""
