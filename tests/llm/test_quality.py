@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from textpulse.llm import jobs
-from textpulse.llm.quality import classify_quality
+from textpulse.llm.quality import classify_quality, signs
 
 
 def test_held_out_labels(spark, data_dir):
@@ -19,6 +19,13 @@ def test_held_out_labels(spark, data_dir):
     assert n[False, True] > 0.98 * (n[False, True] + n.get((False, False), 0)), n
 
 
+def test_words_after_accented_and_non_latin_ones_are_signs():
+    for text in ("été pourri partout", "это очень плохой текст", "这 是 坏 文本", "~ plain words"):
+        words = [w for w in text.split() if w != "~"]
+        assert set(words) <= signs(text).keys()
+        assert signs(text)[words[-1]] == words[-2]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", None), (2, "fine text", None, "en"), (None, "x", "a", "en")],
                                  "doc_id long, text string, source string, lang string")

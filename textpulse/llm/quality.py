@@ -51,12 +51,11 @@ def signs(text: str) -> dict[str, str]:
         if lower and lower == last:
             marks.setdefault("often repeated", []).append(last)
         near = before + " " + lower
-        if near < found.get(last, "~"):
-            found[last] = near
+        found[last] = min(found.get(last, near), near)
         if len(last) > STEM:
             found[last[:STEM] + "-"] = last[STEM:]
         before, last = last, lower
-    found[last] = min(found.get(last, "~"), before)
+    found[last] = min(found.get(last, before), before)
     found.pop("", None)
     return found | {m: min(near) for m, near in marks.items() if len(near) >= OFTEN * len(tokens)}
 
