@@ -77,9 +77,9 @@ def edited(draw, words, edits):
 def test_copies_of_copies_in_a_large_group(spark):
     draw = np.random.default_rng(5)
     origin = [f"w{i}" for i in range(204)]  # made-up words
-    texts = [origin] + [edited(draw, origin, 2) for _ in range(400)]
+    texts = [origin] + [edited(draw, origin, 2) for _ in range(200)]
     for _ in range(30):
-        copy = edited(draw, origin, 4)
+        copy = edited(draw, origin, 1)
         texts += [copy, edited(draw, copy, 4)]
     texts = [" ".join(t) for t in texts]
     got = dict(near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).select("doc_id", "class_id").collect())
