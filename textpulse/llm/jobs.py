@@ -1,7 +1,8 @@
 """Ready-made jobs ``(spark, folder) -> DataFrame`` over the corpus tables of a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
+(doc_id, quality, toxic), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id,
+text) as Parquet.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.llm import bpe, langid, mixing, neardup, passages, ppm, quality, substrings, vectors
+from textpulse.llm import (
+    bpe, codebooks, contamination, langid, mixing, neardup, negatives, passages, ppm, quality, substrings, vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +84,23 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that occur nearly unchanged in several places."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh one first moves to the next label."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, folder, "embeddings").withColumn("label", moved), F.col("id") % 100 == 0)
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings with their errors, each and by label."""
+    codes, books = codebooks.compress(_table(spark, folder, "embeddings"), keep={"label": F.col("label")})
+    return codebooks.with_group_error(codes, "label").select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(codebooks.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words from benchmark items."""
+    found = contamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "items", "spans")
