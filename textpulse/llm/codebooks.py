@@ -2,8 +2,8 @@
 
 Every part position has a codebook of typical parts, learned in a few passes over all vectors.
 Space is cut into a grid of coarse cells. The first part that falls into a cell finds out which
-codebook entries can be nearest anywhere in it: those whose least distance from the cell isn't above the greatest
-distance of another one. The task remembers them, and only they are compared exactly for this part and all that follow.
+codebook entries can be nearest anywhere in it: those that no other entry beats even where the difference of both
+distances is greatest. The task remembers them, and only they are compared exactly for this part and all that follow.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from textpulse.llm.store import stored
 #: Side of a cell as a power of two.
 CELL = 9
 #: Cells that a task remembers for each part position before it starts anew.
-CELLS = 1 << 17
+CELLS = 1 << 16
 #: Vectors coded at once.
 CHUNK = 8192
 
@@ -39,13 +39,16 @@ class Codebook:
         self.open = np.zeros((0, len(self.entries)), bool)
 
     def _possible(self, cells: np.ndarray) -> np.ndarray:
-        """Of each cell, the entries that no other one beats everywhere in it."""
-        low = (cells << self.cell)[:, None]
+        """Of each cell, the entries that no other one beats everywhere in it.
+
+        How much farther one entry is than another changes evenly along each axis, so it is greatest in a corner.
+        """
+        low, n = cells << self.cell, len(self.entries)
         high = low + ((1 << self.cell) - 1)
-        below, above = self.entries - low, self.entries - high
-        near = np.maximum(np.maximum(-below, above), 0)
-        far = np.maximum(abs(below), abs(above))
-        return (near * near).sum(axis=2) <= (far * far).sum(axis=2).min(axis=1)[:, None]
+        apart = (self.entries[:, None] - self.entries).reshape(n * n, -1)
+        size = (self.entries * self.entries).sum(axis=1)
+        most = 2 * (high @ np.maximum(apart, 0).T + low @ np.minimum(apart, 0).T) + (size - size[:, None]).ravel()
+        return ~(most < 0).reshape(-1, n, n).any(axis=2)
 
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest entry (the first one among equals) of each part and its squared distance."""
