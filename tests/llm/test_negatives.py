@@ -47,7 +47,8 @@ def test_hard_negatives(spark, monkeypatch, scale):
     assert sorted(map(tuple, got.collect())) == sorted(want) and want
 
 
-def test_hard_negatives_of_few_rows(spark):
+def test_hard_negatives_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "ROWS", 1)  # most blocks lack the anchor's label
     assert negatives.hard_negatives(spark.createDataFrame([], ROWS), F.lit(True)).count() == 0
     one = [(0, [1.0], 1, "", 0), (1, [1.0], 1, "", 0), (2, [0.5], 2, "", 0), (3, None, 2, "", 0)]
     got = negatives.hard_negatives(spark.createDataFrame(one, ROWS), F.col("id") == 0).collect()

@@ -54,7 +54,7 @@ class Fields:
         padded = np.zeros((self.count * runs, rows.shape[1]), object if self.kind is object else np.int64)
         padded[:len(rows)] = rows
         padded -= self.least
-        fields = padded.reshape(self.count, runs, -1)
+        fields = padded.reshape(self.count, runs, rows.shape[1])
         return sum(field << self.width * i for i, field in enumerate(fields)).astype(self.kind)
 
     def products(self, vectors: np.ndarray, packed: np.ndarray, rows: int) -> np.ndarray:
