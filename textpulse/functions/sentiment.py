@@ -11,11 +11,14 @@ Rule, over the tokens of a scrubbed text (see ``text.tokens``):
 
 Integer sums keep the sign exact, which matters because the label splits at
 exactly zero. The lexicon is small and bounded, so it travels inside the plan
-as a literal map; its size is checked before that happens.
+as a literal; its size is checked before that happens.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +30,7 @@ POLARITY = "polarity"
 MODIFIER = "modifier"
 NEGATOR = "negator"
 
-# Largest lexicon that is embedded in the plan as a literal map. Larger word
+# Largest lexicon that is embedded in the plan as a literal. Larger word
 # lists are scored through a join instead (see operators.enrich.score_texts_by_join).
 MAX_INLINE_WORDS = 5000
 
@@ -60,23 +63,23 @@ class Lexicon:
     def words(self, kind: str) -> dict:
         return {w: v for w, k, v in self.entries if k == kind}
 
-    def _map(self, kind: str) -> Column:
-        words = self.words(kind)
-        if not words:
-            return F.create_map().cast("map<string,int>")
-        keys = F.array(*[F.lit(w) for w in sorted(words)])
-        values = F.array(*[F.lit(int(words[w])) for w in sorted(words)])
-        return F.map_from_arrays(keys, values)
+    def changed_from(self, before: "Lexicon") -> "Lexicon":
+        """Words that were added, dropped or weighted anew; only texts that hold one can score differently."""
+        words = {entry[0]: entry for entry in {*self.entries} ^ {*before.entries}}
+        return Lexicon(tuple(sorted(words.values())))
 
+    def _finder(self) -> Callable[[Column], Column]:
+        """Looks up a word's entry, struct(kind, weight), NULL for words not listed.
 
-    def _entries(self) -> Column:
-        """One literal map word -> struct(kind, weight), so each token is looked up once."""
-        if not self.entries:
-            return F.create_map().cast("map<string,struct<kind:string,weight:int>>")
-        keys = F.array(*[F.lit(w) for w, _, _ in self.entries])
-        values = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(int(v)).alias("weight"))
-                           for _, k, v in self.entries])
-        return F.map_from_arrays(keys, values)
+        Spark searches a map from its start, so one map of all words would cost more for each token
+        the longer the list is. The words lie in many small maps instead, and a word's hash names its map.
+        """
+        maps: list[dict] = [{} for _ in range(len(self.entries) // 2 + 1)]
+        for word, kind, weight in self.entries:
+            maps[zlib.crc32(word.encode()) % len(maps)][word] = {"kind": kind, "weight": int(weight)}
+        # one literal once the plan is optimized
+        table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,struct<kind:string,weight:int>>>")
+        return lambda word: F.try_element_at(F.get(table, F.crc32(word) % len(maps)), word)
 
 
 def _bind(value: Column, body) -> Column:
@@ -113,8 +116,7 @@ def _score(codes: Column) -> Column:
 def polarity(text_cleaned, lexicon: Lexicon) -> Column:
     """Polarity in [-1, 1] of a scrubbed text, as float."""
     col = F.col(text_cleaned) if isinstance(text_cleaned, str) else text_cleaned
-    entries = lexicon._entries()
-    codes = F.transform(tokens(col), lambda t: F.try_element_at(entries, t))
+    codes = F.transform(tokens(col), lexicon._finder())
     return _bind(codes, _score).cast("float")
 
 
@@ -127,5 +129,11 @@ def label(sentiment) -> Column:
 def has_hit(text_cleaned, lexicon: Lexicon) -> Column:
     """True when at least one token of the text is a polarity word."""
     col = F.col(text_cleaned) if isinstance(text_cleaned, str) else text_cleaned
-    pol = lexicon._map(POLARITY)
-    return F.exists(tokens(col), lambda t: F.try_element_at(pol, t).isNotNull())
+    find = lexicon._finder()
+    return F.exists(tokens(col), lambda t: F.coalesce(find(t)["kind"] == POLARITY, F.lit(False)))
+
+
+def has_word(text_cleaned, lexicon: Lexicon) -> Column:
+    """True when at least one token of the text is listed, of whatever kind."""
+    find = lexicon._finder()
+    return F.exists(tokens(F.col(text_cleaned) if isinstance(text_cleaned, str) else text_cleaned), lambda t: find(t).isNotNull())

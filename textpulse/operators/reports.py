@@ -19,11 +19,14 @@ def _count_label(label: str) -> Column:
     return F.count_if(F.col("sentiment_analysis") == label).cast("long").alias(label)
 
 
-def dashboard_charts(enriched: DataFrame) -> DataFrame:
-    """Posts per sentiment, day, language and location in one pass: (chart, category, tweets)."""
-    charts = {"sentiment": "sentiment_analysis", "day": "date", "language": "language", "location": "location"}
-    values = F.array(*[F.struct(F.lit(k).alias("chart"), F.col(c).alias("category")) for k, c in charts.items()])
-    return enriched.select(F.inline(values)).groupBy("chart", "category").agg(F.count("*").alias("tweets"))
+# The dashboard's charts and the column that each counts.
+CHARTS = {"sentiment": "sentiment_analysis", "day": "date", "language": "language", "location": "location"}
+
+
+def dashboard_charts(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Posts per sentiment, day, language and location in one pass: (*by, chart, category, tweets)."""
+    values = F.array(*[F.struct(F.lit(k).alias("chart"), F.col(c).alias("category")) for k, c in CHARTS.items()])
+    return enriched.select(*by, F.inline(values)).groupBy(*by, "chart", "category").agg(F.count("*").alias("tweets"))
 
 
 def sentiment_share(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
