@@ -334,6 +334,20 @@ def mention_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     return graph.mention_graph_edges(_enriched(Tables(spark, folder)))
 
 
+def coordinated_account_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of accounts that repeatedly post the same messages within a day of each other."""
+    from .operators import ties
+
+    return ties.coordinated_pairs(_enriched(Tables(spark, folder)))
+
+
+def account_links_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Who addresses whom, by account id, whatever handles the accounts had at the time."""
+    from .operators import ties
+
+    return ties.links_by_id(Tables(spark, folder).tweet_rows)
+
+
 def mention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     from .operators import graph
 
