@@ -72,7 +72,9 @@ def learn_signs(docs: DataFrame, bad: DataFrame, row_id: str, text: str, labelle
                                        "near": pa.array(rows.values(), pa.string()),
                                        "bad": pa.array([bad.as_py()] * len(rows), pa.bool_())})
 
-    seen = (docs.join(chosen, row_id).select(F.col(text).alias("text"), "bad").dropna()
+    # the number of chosen labels is bounded, so they travel to the texts and no text is shuffled
+    texts = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
+    seen = (texts.join(F.broadcast(chosen.select(F.col(row_id).alias("id"), "bad")), "id").select("text", "bad").dropna()
             .mapInArrow(found, "sign string, near string, bad boolean")
             .groupBy("sign", F.xxhash64("near").alias("near")).agg(F.min("bad").alias("bad"))
             .groupBy("sign").agg(F.count_if("bad").alias("bad"), F.count("*").alias("all")))
