@@ -108,3 +108,11 @@ def test_short_texts_without_their_first_or_last_word(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_white_space_at_the_edges_does_not_matter(spark):
+    spaces = ["", "\n", "\u00a0", "\t\u2028"]
+    texts = [space + text.replace(" ", space or " ") + space for text in ("a b c d e", "one") for space in spaces]
+    docs = spark.createDataFrame([*enumerate(texts), (90, "\u2003\n"), (91, "\u2003\n")], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert [classes[i] for i in range(8)] == [0] * 4 + [4] * 4 and (classes[90], classes[91]) == (90, 91)

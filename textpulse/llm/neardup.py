@@ -35,6 +35,8 @@ MINIMA = 5
 SHORT, SHORT_MINIMA = 100, 3
 #: Texts, and shingles, of a bucket that are held at once to count what they have in common.
 PACK, PACK_SHINGLES = 256, 500_000
+#: White space, the same as that of Python's ``str.split``.
+SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Shingles hashed at once; longer texts are hashed whole.
 CHUNK = 400_000
 
@@ -223,10 +225,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, row_id: str = "doc_
     its own for a document that stands alone) and ``class_size``. Null, empty and blank texts each stand
     alone. Rows that share an id count one by one and share a class if their texts do.
     """
-    blank = ~F.coalesce(F.col(text).rlike(r"\S"), F.lit(False))
+    blank = ~F.coalesce(F.col(text).rlike(f"[^{SPACE}]"), F.lit(False))
     named = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"),
                         F.when(~blank, F.unhex(F.md5(text))).alias("node"))
-    words = F.transform(F.split(F.trim(F.lower("text")), r"\s+"), lambda w: F.xxhash64(w))
+    words = F.transform(F.filter(F.split(F.lower("text"), f"[{SPACE}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
     signed = stored(named.where("node is not null").select("node", words.alias("words"))
                     .mapInArrow(lambda batches: _signed(batches, threshold), "node binary, size long, sketches array<long>")
                     .dropDuplicates(["node"]), "sketches")
