@@ -41,6 +41,16 @@ def test_exact_top(spark):
     assert vectors.exact_top(spark.createDataFrame([], ROWS), F.col("id") % 20 == 0).count() == 0
 
 
+def test_exact_top_of_large_values(spark):
+    for scale in (1e6, 1e9):
+        rows = [(i, [x * scale for x in v] if v and None not in v else v) for i, v in odd_vectors(300)]
+        rows = [(i, np.float32(v).tolist() if v and None not in v else v) for i, v in rows]
+        want = brute_force(rows, lambda a, b: sum(int(x) * int(y) for x, y in zip(np.floor(64 * a), np.floor(64 * b), strict=True)), zero=True)
+        limit = (1 << 63) - 1
+        got = found(vectors.exact_top(spark.createDataFrame(rows, ROWS), F.col("id") % 20 == 0))
+        assert got == {q: [(max(-limit, min(limit + 1, s)), i) for s, i in v] for q, v in want.items()}
+
+
 def test_nearest_recall(spark, data_dir):
     rows = odd_vectors(700)
     got, want = (found(vectors.nearest(spark.createDataFrame(rows, ROWS), F.col("id") % 20 == 0)),

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textpulse.llm.integers import as_decimals, matrix, nearest_long, scaled
+
 TREES = 32
 BITS = 32
 #: Neighbours in a tree's order that a query looks at on either side.
@@ -111,7 +113,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str = "ve
 
 def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the ``k`` highest scores, ties by id."""
-    least = np.partition(scores, -k)[-k] if len(scores) > k else scores.min(initial=0)
+    least = np.partition(scores, -k)[-k] if len(scores) > k else min(scores, default=0)
     at = np.flatnonzero(scores >= least)
     return at[np.lexsort((ids[at], -scores[at]))[:k]]
 
@@ -125,6 +127,10 @@ def top_from_lists(data: np.ndarray, ids: np.ndarray, query: np.ndarray, query_i
     end and the last value read. Rows whose upper bound is below the k-th best lower bound are out;
     the final scores of the others are resolved.
     """
+    # doubles are exact for all sums below 2**53; beyond, whole numbers are slower but exact
+    most = max(1, data.shape[1]) * (abs(int(data.min(initial=0))) + int(data.max(initial=0))) * (abs(int(query.min(initial=0))) + int(query.max(initial=0)))
+    kind = np.float64 if most < 1 << 53 else np.int64 if most < 1 << 63 else object
+    data, query = data.astype(kind), query.astype(kind)
     plus, minus = np.maximum(query, 0).T, np.minimum(query, 0).T
     alive = np.ones((len(query), len(data)), bool)
     own = query_ids[:, None] == ids
@@ -135,7 +141,7 @@ def top_from_lists(data: np.ndarray, ids: np.ndarray, query: np.ndarray, query_i
             high, low = order[-read], order[read - 1]
             upper = (np.maximum(data, high) @ plus + np.minimum(data, low) @ minus).T
             lower = (np.where(data >= high, data, order[0]) @ plus + np.where(data <= low, data, order[-1]) @ minus).T
-            lower[own] = -np.inf
+            lower[own] = lower.min() - 1
             alive &= upper >= np.partition(lower, -k, axis=1)[:, -k][:, None]
     alive &= ~own
     some = np.flatnonzero(alive.any(axis=0))
@@ -153,16 +159,17 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 6
 
     Parts become ``floor(levels * x)``. Queries and rows are packed into blocks; every block of queries
     meets every block of rows in one task and keeps the best ``k`` there. Ties go to the smaller id.
-    ``is_query`` is a condition on the column ``id``.
+    ``is_query`` is a condition on the column ``id``. Rows with a null id, or a vector that is null or holds a null or
+    non-finite part, take no part. Scores are exact; those beyond 64 bits are given as the nearest long.
     """
-    rows = usable(vectors, row_id, vector, zero=True).withColumn("vector", F.transform("vector", lambda x: F.floor(x * levels).cast("double")))
+    rows = scaled(vectors, vector, levels, id=F.col(row_id)).where("id is not null")
     queries = rows.where(is_query)
     size, row_blocks, query_blocks = _size(rows), rows.count() // ROWS + 1, queries.count() // QUERIES + 1
 
     def packed(frame: DataFrame, blocks: int) -> DataFrame:
         def pack(table: pa.Table) -> pa.Table:
             return pa.table({"block": table["block"][:1], "ids": [table["id"].to_numpy().astype(np.int64).tobytes()],
-                             "data": [_matrix(table["vector"], size).astype(np.float32).tobytes()]})
+                             "data": [matrix(table["vector"], size).tobytes()]})
 
         return (frame.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block")
                 .applyInArrow(pack, "block long, ids binary, data binary"))
@@ -171,12 +178,16 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 6
         read = lambda x, kind: np.frombuffer(x.as_buffer(), kind)
         for batch in batches:
             for ids, data, query_ids, query in zip(*(batch[c] for c in ("ids", "data", "query_ids", "query")), strict=True):
-                ids, data = read(ids, np.int64), read(data, np.float32).reshape(-1, size).astype(np.float64)
-                query_ids, query = read(query_ids, np.int64), read(query, np.float32).reshape(-1, size).astype(np.float64)
+                ids, data = read(ids, np.int64), read(data, np.int64).reshape(-1, size)
+                query_ids, query = read(query_ids, np.int64), read(query, np.int64).reshape(-1, size)
                 for at in range(0, len(query), 256):
                     for name, others, scores in top_from_lists(data, ids, query[at:at + 256], query_ids[at:at + 256], k):
-                        yield pa.record_batch({"query_id": np.full(len(others), name), "vec_id": others, "score": scores.astype(np.int64)})
+                        yield pa.record_batch({"query_id": np.full(len(others), name), "vec_id": others, "score": as_decimals(scores)})
+
+    def each(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
 
+    # dealt by both numbers, so that one block of queries doesn't make one task
     asked = packed(queries, query_blocks).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("data").alias("query"))
-    pairs = packed(rows, row_blocks).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>")))
-    return _best(pairs.join(asked, "query_block").mapInArrow(meet, RESULT.format("long")), k)
+    pairs = packed(rows, row_blocks).withColumn("query_block", each(query_blocks)).join(asked.withColumn("block", each(row_blocks)), ["block", "query_block"])
+    return _best(pairs.mapInArrow(meet, RESULT.format("decimal(38,0)")), k).withColumn("score", nearest_long("score"))
