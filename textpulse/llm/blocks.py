@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,33 +51,35 @@ def dealt(docs: DataFrame, blocks: int, text: Column, **columns: Column) -> Data
 
 
 def parcels(docs: DataFrame, text: str, most_bytes: int) -> DataFrame:
-    """Documents in compressed parcels: ``block``, an id from the content, and ``rows``.
+    """Documents in compressed parcels: ``block``, an id from the content and its place, and ``rows``.
 
     Parcels hold neighbouring rows of one input partition with up to ``most_bytes`` of text (a
     longer text has one for itself) and MOST_ROWS rows. They cross the network in about half the bytes of plain rows.
     """
-    def parcel(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def parcel(rows: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             for batch in rows:
                 out.write_batch(batch)
         packed = sink.getvalue().to_pybytes()
-        block = int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True)
+        # equal parcels must not meet in one block
+        place = b"%d %d" % (TaskContext.get().partitionId(), number)
+        block = int.from_bytes(hashlib.blake2b(packed, digest_size=8, key=place).digest(), "little", signed=True)
         return pa.record_batch({"block": pa.array([block], pa.int64()), "rows": pa.array([packed], pa.binary())})
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, rows = [], 0, 0
+        held, size, rows, done = [], 0, 0, 0
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy()
             start = 0
             for i, more in enumerate(sizes):
                 if size + more > most_bytes and size or rows == MOST_ROWS:
-                    yield parcel([*held, batch[start:i]])
-                    held, size, rows, start = [], 0, 0, i
+                    yield parcel([*held, batch[start:i]], done)
+                    held, size, rows, start, done = [], 0, 0, i, done + 1
                 size, rows = size + int(more), rows + 1
             held.append(batch[start:])
         if held:
-            yield parcel(held)
+            yield parcel(held, done)
 
     return docs.mapInArrow(packed, "block long, rows binary")
 
