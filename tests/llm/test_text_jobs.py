@@ -121,3 +121,17 @@ def test_knapsack_fills_the_budget():
         assert (taken >= 0).all() and (taken <= counts).all() and sizes @ taken <= budget
         if len(sizes) > 100 and budget > 1_000_000:
             assert sizes @ taken == budget
+
+
+def test_regular_differences_are_no_repeats(spark):
+    # made up for the test: two random texts that differ at every eighth byte, by a pattern that hashes modulo 2**64 can't see
+    fill = np.random.default_rng(6).choice(list("abcdefghijklmnopqrstuvw"), 1 << 14)
+    flip = np.array([i.bit_count() % 2 for i in range(1 << 11)])
+    texts = []
+    for own in (flip, 1 - flip):
+        fill[::8] = np.where(own, "x", "y")
+        texts.append("".join(fill))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert [r.n_removed for r in substrings.remove_repeats(docs).collect()] == [0, 0]
+    short = docs.limit(1).select("doc_id", F.lit("short").alias("text"))
+    assert [r.n_removed for r in substrings.remove_repeats(short).collect()] == [0]

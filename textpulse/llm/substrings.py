@@ -29,6 +29,7 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 BASE = 0x9E3779B97F4A7C15
+PRIME = (1 << 31) - 1
 
 
 @lru_cache(maxsize=1)
@@ -42,8 +43,25 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(maxsize=1)
+def _prime_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base and of its inverse modulo PRIME."""
+    out = []
+    for step in (BASE % PRIME, pow(BASE % PRIME, -1, PRIME)):
+        powers, size = np.ones(n, np.uint32), 1
+        while size < n:
+            powers[size:2 * size] = powers[:min(size, n - size)].astype(np.uint64) * np.uint64(step) % np.uint64(PRIME)
+            step, size = step * step % PRIME, 2 * size
+        out.append(powers)
+    return out[0], out[1]
+
+
 class Ranks:
-    """Ranks of the fixed-length prefixes of a block's suffixes; equal strings have equal ranks."""
+    """Ranks of the fixed-length prefixes of a block's suffixes; equal strings have equal ranks.
+
+    Modulo a power of two, some regular differences between strings cancel out for every base. A second
+    hash, modulo a prime, tells those strings apart.
+    """
 
     def __init__(self, data: np.ndarray):
         powers, self.inverse = _powers(1 << max(16, len(data).bit_length()))
@@ -51,11 +69,24 @@ class Ranks:
         terms *= powers[:len(data)]
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(terms, out=self.sums[1:])
+        powers, self.prime_inverse = _prime_powers(1 << max(16, len(data).bit_length()))
+        np.multiply(np.random.default_rng(8).integers(0, PRIME, 256, np.uint64)[data], powers[:len(data)], out=terms)
+        terms %= np.uint64(PRIME)
+        self.prime_sums = np.zeros(len(data) + 1, np.uint32)
+        self.prime_sums[1:] = np.cumsum(terms, out=terms) % np.uint64(PRIME)
 
     def __call__(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         rank = self.sums[at + length]
         rank -= self.sums[at]
         rank *= self.inverse[at]
+        other = self.prime_sums[at + length].astype(np.uint64)
+        other += np.uint64(PRIME)
+        other -= self.prime_sums[at]
+        other %= np.uint64(PRIME)
+        other *= self.prime_inverse[at]
+        other %= np.uint64(PRIME)
+        other *= np.uint64(BASE)
+        rank += other
         rank ^= rank >> np.uint64(32)
         rank *= np.uint64(0xD6E8FEB86659FD93)
         rank ^= rank >> np.uint64(29)
@@ -66,7 +97,7 @@ def _buckets(unique: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
     """Each bucket of sorted ranks, and where its ranks begin and end."""
     bucket = (unique >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     found, starts = np.unique(bucket, return_index=True)
-    return [*zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(unique)], strict=True)]
+    return [*zip(found.tolist(), starts.tolist(), np.append(starts[1:], len(unique)).tolist(), strict=True)] if len(unique) else []
 
 
 def _packed(ranks: np.ndarray, many: np.ndarray) -> bytes:
