@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the one before it
 kept; ``run`` writes every result as Parquet and hands it on. All but the last return the
-columns of ``documents``.
+columns of ``documents``, and other columns that the input may have, whatever their names.
+Null texts stay null, and an empty table stays empty. Rows may repeat; ids that several rows share, or that are
+null, are handled row by row from the second stage on. The first one judges all rows of an id together and keeps
+rows without one.
 """
 
 from __future__ import annotations
@@ -21,24 +24,39 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate class."""
-    classes = neardup.near_duplicates(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of every near-duplicate class: that with the smallest id, or the first row where ids aren't unique."""
+    columns, row = docs.columns, "doc_id"
+    if not docs.groupBy(row).count().where((F.col("count") > 1) | F.isnull(row)).isEmpty():
+        row = "row_of_" + max(columns, key=len)  # longer than any name, so it can't clash
+        docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    classes = neardup.near_duplicates(docs, row_id=row)
+    return docs.join(classes.where(F.col(row) != F.col("class_id")).select(row), row, "left_anti").select(columns)
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with numbered column names, which can't clash with an operator's own, and those names."""
+    names = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts repeated 200-byte strings out of the texts. Characters cut in half go with them; null texts stay null."""
-    left = substrings.remove_repeats(docs, keep=docs.columns)
-    whole = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    return left.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cuts repeated 200-byte strings out of the texts. Characters cut in half go with them."""
+    rows, names = _numbered(docs)
+    left = substrings.remove_repeats(rows, row_id=names["doc_id"], text=names["text"], keep=rows.columns)
+    valid, mark, before = F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.col(names["text"])
+    # half characters become marks; a text that has such marks of its own keeps them all
+    cut = F.when(F.contains(before, mark), valid).otherwise(F.replace(valid, mark, F.lit("")))
+    text = F.when(F.col("n_removed") == 0, before).otherwise(cut)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return left.select(*[new.get(c, F.col(names[c])).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops documents so that the sources meet their target weights."""
-    mixed = mixing.mix_sources(docs, [3, 1, 2], 1.5)
+    rows, names = _numbered(docs)
+    mixed = mixing.mix_sources(rows, [3, 1, 2], 1.5, row_id=names["doc_id"], text=names["text"], source=names["source"])
     copies = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).select(docs.columns)
+    return mixed.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), copies))).select(*rows.columns).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
