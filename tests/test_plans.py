@@ -35,4 +35,5 @@ def test_dated_read_prunes_partitions(spark, small):
     loads.initial_load(spark, t.tweet_rows, t.lake_objects, t.lexicon(), f"{run}/target", f"{run}/ledger")
     day = loads.read_target(spark, f"{run}/target", f"{run}/ledger").where(F.col("date") == "2022-05-01")
     plan = _plan(day)
-    assert "PartitionFilters: [isnotnull(date" in plan and "2022-05-01" in plan
+    pruned = plan.split("PartitionFilters: [")[1].split("], PushedFilters")[0]
+    assert "= 2022-05-01" in pruned and "run_id" in pruned
