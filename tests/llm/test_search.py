@@ -5,7 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from textpulse.llm import jobs, langid, vectors
+from textpulse.llm import forest, jobs, langid, vectors
 
 ROWS = "vec_id long, embedding array<float>"
 
@@ -51,17 +51,51 @@ def test_exact_top_of_large_values(spark):
         assert got == {q: [(max(-limit, min(limit + 1, s)), i) for s, i in v] for q, v in want.items()}
 
 
-def test_nearest_recall(spark, data_dir):
+def test_nearest_on_odd_rows(spark):
     rows = odd_vectors(700)
-    got, want = (found(vectors.nearest(spark.createDataFrame(rows, ROWS), F.col("id") % 20 == 0)),
-                 brute_force(rows, lambda a, b: (a * b).sum()))
-    assert {q: [i for _, i in v] for q, v in got.items()} == {q: [i for _, i in v] for q, v in want.items()}
+    rows += rows[:40]
+    is_query = F.col("id") % 20 == 0
+    got, want = (found(forest.nearest(spark.createDataFrame(rows, ROWS), is_query, miss=0)), brute_force(rows, lambda a, b: (a * b).sum()))
+    assert got == want
+    assert len(found(forest.nearest(spark.createDataFrame(rows[:5], ROWS), is_query))[0]) == 4
+    assert forest.nearest(spark.createDataFrame([], ROWS), is_query).count() == 0
+
+
+def test_ties_of_many_equal_vectors(spark):
+    rows = [(i, [1.0, 2.0, 0.1]) for i in range(1, 6000)] + [(0, [0.0, 1.0, 0.3])]
+    got = found(forest.nearest(spark.createDataFrame(rows, ROWS), F.col("id") == 5980))
+    assert [i for _, i in got[5980]] == [*range(1, 21)]
+
+
+def recall(data, names, queries):
+    """Share of the 20 nearest rows that one forest finds."""
+    trees = forest.Forest(names, data, np.sqrt((data ** 2).sum(axis=1)).max(), forest.TREES)
+    hits = []
+    for at, (ids, _) in zip(queries, trees.nearest(data[queries], names[queries], 20, forest.MISS), strict=True):
+        scores = data @ data[at]
+        scores[at] = -np.inf
+        hits.append(len({*names[np.argsort(-scores)[:20]]} & {*ids}) / 20)
+    return np.mean(hits)
+
+
+def test_recall_does_not_fall_with_size():
+    draw = np.random.default_rng(8)
+    for rows in (50_000, 300_000):
+        data = draw.standard_normal((rows, 64))
+        names = np.arange(rows)
+        # no near neighbours at all, rows of different lengths, and groups of near ones
+        unit = data / np.sqrt((data ** 2).sum(axis=1))[:, None]
+        groups = unit[names % (rows // 50)] + 0.08 * data
+        for some in (unit, data, groups):
+            assert recall(some, names, draw.choice(rows, 60, replace=False)) >= 0.9
+
+
+def test_recall_on_a_table(spark, data_dir):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.1", "embeddings.parquet"))
     want = brute_force([tuple(r) for r in table.select("vec_id", "embedding").collect()], lambda a, b: a @ b)
-    got = found(vectors.nearest(table, F.col("id") % 20 == 0, reach=64))
+    got = found(forest.nearest(table, F.col("id") % 20 == 0))
     hits = [len({i for _, i in got[q]} & {i for _, i in want[q]}) for q in want]
     assert np.mean(hits) / 20 > 0.9
-    assert vectors.nearest(table.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
 def test_language_of_held_out_documents(spark, data_dir):

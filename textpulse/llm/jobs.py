@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm import (
-    bpe, codebooks, contamination, langid, mixing, neardup, negatives, passages, ppm, quality, substrings, vectors,
+    bpe, codebooks, contamination, forest, langid, mixing, neardup, negatives, passages, ppm, quality, substrings, vectors,
 )
 
 
@@ -67,7 +67,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """About the 20 nearest embeddings of every twentieth one."""
-    return vectors.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+    return forest.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
 
 
 def exact_top_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Nearest neighbours by a hash-prefix forest, and exact top-k from sorted lists."""
+"""Exact top-k of inner products from sorted lists."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from textpulse.llm.integers import as_decimals, matrix, nearest_long, scaled
 
-TREES = 32
-BITS = 32
-#: Neighbours in a tree's order that a query looks at on either side.
-REACH = 1024
 #: Vectors and queries that meet in one task of the exact search.
 ROWS, QUERIES = 16_384, 8_192
 RESULT = "query_id long, vec_id long, score {}"
@@ -31,7 +27,7 @@ def usable(vectors: DataFrame, row_id: str, vector: str, zero: bool) -> DataFram
     return rows if zero else rows.where(F.exists("vector", lambda x: x != 0))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+def padded(lists: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
     out = np.zeros((len(lists), size))
@@ -39,79 +35,16 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     return out
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
+def best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _size(rows: DataFrame) -> int:
+def longest(rows: DataFrame) -> int:
     return rows.agg(F.max(F.size("vector"))).first()[0] or 0
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str = "vec_id", vector: str = "embedding",
-            trees: int = TREES, reach: int = REACH) -> DataFrame:
-    """The ``k`` rows with the largest inner product found for each query row, itself left out.
-
-    A tree sorts all vectors by a long string of hash bits (the sides of random planes they lie on).
-    A query's longest prefix matches are next to it in that order, shorter ones further out; it looks
-    at ``reach`` rows on either side in every tree. More trees or reach find more of the true neighbours.
-    ``is_query`` is a condition on the column ``id``. Ties go to the smaller id.
-    """
-    rows = usable(vectors, row_id, vector, zero=False)
-    size = _size(rows)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(41).standard_normal((trees, size, BITS))
-        weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
-        for batch in batches:
-            data = _matrix(batch["vector"], size)
-            for tree in range(trees):
-                yield pa.record_batch({"tree": np.full(len(data), tree, np.int32), "key": (data @ planes[tree] > 0) @ weights,
-                                       "id": batch["id"], "query": batch["query"], "vector": batch["vector"]})
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        done = 0
-        for batch in batches:
-            held.append(batch)
-            rows = sum(map(len, held))
-            if rows - done >= 8 * reach:
-                table = pa.Table.from_batches(held).combine_chunks()
-                yield near(table, done, rows - reach)
-                first = max(0, rows - 2 * reach)
-                held, done = table.slice(first).to_batches(), rows - reach - first
-        if held:
-            table = pa.Table.from_batches(held)
-            yield near(table, done, len(table))
-
-    def near(table: pa.Table, start: int, end: int) -> pa.RecordBatch:
-        """Best rows within reach for the queries between two places of the order."""
-        tree, ids = table["tree"].to_numpy(), table["id"].to_numpy()
-        data = _matrix(table["vector"], size)
-        out = []
-        places = start + np.flatnonzero(table["query"].to_numpy()[start:end])
-        for some in np.split(places, np.flatnonzero(np.diff(places // 256)) + 1):
-            if not len(some):
-                continue
-            low, high = max(0, some[0] - reach), min(len(table), some[-1] + reach + 1)
-            scores = data[some] @ data[low:high].T
-            scores[(tree[some][:, None] != tree[low:high]) | (ids[some][:, None] == ids[low:high])] = -np.inf
-            top = np.argpartition(-scores, min(k + 12, high - low - 1), axis=1)[:, :k + 12]
-            query, other = np.repeat(some, top.shape[1]), (top + low).ravel()
-            seen = np.isfinite(np.take_along_axis(scores, top, 1)).ravel()
-            query, other = query[seen], other[seen]
-            out.append((ids[query], ids[other], (data[query] * data[other]).sum(axis=1)))
-        parts = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.record_batch(parts, ["query_id", "vec_id", "score"])
-
-    forest = rows.withColumn("query", is_query).mapInArrow(
-        hashed, "tree int, key long, id long, query boolean, vector array<double>")
-    order = ["tree", "key", "id"]
-    found = forest.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(searched, RESULT.format("double"))
-    return _best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
-
-
-def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+def top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the ``k`` highest scores, ties by id."""
     least = np.partition(scores, -k)[-k] if len(scores) > k else min(scores, default=0)
     at = np.flatnonzero(scores >= least)
@@ -149,8 +82,8 @@ def top_from_lists(data: np.ndarray, ids: np.ndarray, query: np.ndarray, query_i
     for i in range(len(query)):
         left = alive[i, some]
         values, names = scores[i, left], ids[some[left]]
-        best = _top(values, names, k)
-        yield query_ids[i], names[best], values[best]
+        chosen = top(values, names, k)
+        yield query_ids[i], names[chosen], values[chosen]
 
 
 def exact_top(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 64, row_id: str = "vec_id",
@@ -164,7 +97,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 6
     """
     rows = scaled(vectors, vector, levels, id=F.col(row_id)).where("id is not null")
     queries = rows.where(is_query)
-    size, row_blocks, query_blocks = _size(rows), rows.count() // ROWS + 1, queries.count() // QUERIES + 1
+    size, row_blocks, query_blocks = longest(rows), rows.count() // ROWS + 1, queries.count() // QUERIES + 1
 
     def packed(frame: DataFrame, blocks: int) -> DataFrame:
         def pack(table: pa.Table) -> pa.Table:
@@ -190,4 +123,4 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 6
     # dealt by both numbers, so that one block of queries doesn't make one task
     asked = packed(queries, query_blocks).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("data").alias("query"))
     pairs = packed(rows, row_blocks).withColumn("query_block", each(query_blocks)).join(asked.withColumn("block", each(row_blocks)), ["block", "query_block"])
-    return _best(pairs.mapInArrow(meet, RESULT.format("decimal(38,0)")), k).withColumn("score", nearest_long("score"))
+    return best(pairs.mapInArrow(meet, RESULT.format("decimal(38,0)")), k).withColumn("score", nearest_long("score"))
