@@ -151,11 +151,24 @@ class Strings:
 
 
 def _string_answers(packed: list[bytes], low: np.ndarray) -> list[bytes]:
+    """Log probabilities for the strings of every block, in their order, worked out for one nearest byte after another.
+
+    Each block's strings are sorted, so those with one nearest context byte lie together and hold whole subtrees.
+    """
     parts = [np.frombuffer(p, np.uint64).reshape(2, -1) for p in packed]
-    codes, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    counts = np.bincount(which, np.concatenate([p[1] for p in parts]).astype(float), len(codes))
-    logs = log_probabilities(codes, counts, low)[which]
-    return [x.tobytes() for x in np.split(logs, np.cumsum([p.shape[1] for p in parts])[:-1])]
+    out = [np.empty(p.shape[1]) for p in parts]
+    cuts = np.stack([np.searchsorted(p[0], np.arange(1, 256, dtype=np.uint64) << np.uint64(8 * ORDER)) for p in parts], 1)
+    start = np.zeros(len(parts), np.int64)
+    for end in [*cuts, np.array([p.shape[1] for p in parts])]:
+        some = np.flatnonzero(end > start)
+        if len(some):
+            codes, which = np.unique(np.concatenate([parts[i][0, start[i]:end[i]] for i in some]), return_inverse=True)
+            counts = np.bincount(which, np.concatenate([parts[i][1, start[i]:end[i]] for i in some]), len(codes))
+            logs = log_probabilities(codes, counts, low)[which]
+            for i, own in zip(some, np.split(logs, np.cumsum((end - start)[some])[:-1]), strict=True):
+                out[i][start[i]:end[i]] = own
+        start = end
+    return [x.tobytes() for x in out]
 
 
 def _words(text: str) -> list[str]:
