@@ -34,7 +34,7 @@ DISCOUNT = 0.5
 #: Neither byte occurs in UTF-8: one stands before a text, one after it.
 BEFORE, AFTER = 0xFE, 0xFF
 BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 12 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
