@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from textpulse.operators import accounts, graph
-from textpulse.operators.ranking import latest_profiles, top_k_per_group
+from textpulse.operators.ranking import latest_profiles, top_k_per_group, with_position
 
 T0 = dt.datetime(2022, 6, 1, 12, 0, 0)
 POSTS_SCHEMA = "userid long, tweetid long, tweetcreatedts timestamp"
@@ -171,3 +171,20 @@ def test_session_batches_are_replay_safe(spark):
     got = merge.read_keyed_table(spark, sessions).drop("_v")
     want = accounts.activity_sessions(df)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_positions_over_several_ranges(spark):
+    rnd = random.Random(2)
+    rows = [(rnd.randint(0, 5), f"t{i}") for i in range(3000)] + [(None, "none")]
+    order = [F.col("uses").desc(), F.col("tag").asc()]
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = with_position(spark.createDataFrame(rows, "uses int, tag string"), order)
+        assert len(placed.inputFiles()) > 1
+        got = [(r.uses, r.tag) for r in sorted(placed.collect(), key=lambda r: r.position)]
+        assert sorted(r.position for r in placed.collect()) == [*range(1, len(rows) + 1)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert got == sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert with_position(spark.createDataFrame([], "uses int, tag string"), order).count() == 0

@@ -111,6 +111,10 @@ def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trending_hashtags(_enriched(Tables(spark, folder)))
 
 
+def sentiment_by_hashtag_per_week(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sentiment_by_hashtag_per_week(_enriched(Tables(spark, folder)))
+
+
 def hashtag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hashtag_cooccurrence(_enriched(Tables(spark, folder)))
 
@@ -220,6 +224,11 @@ def distinctive_terms_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return terms.distinctive_terms_per_month(_enriched(Tables(spark, folder)))
 
 
+def weekly_sentiment_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return terms.weekly_sentiment_drivers(_enriched(t), t.read("lexicon"))
+
+
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return terms.lexicon_coverage(_enriched(t), t.lexicon())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import hashtag_list, is_repost, iso_weekday, normalize_place, utc_day, utc_hour, week_start
-from .ranking import LATEST_PER_TWEET_SQL, latest_per_tweet, top_k, top_k_per_group
+from .ranking import LATEST_PER_TWEET_SQL, latest_per_tweet, top_k, top_k_per_group, with_position
 
 
 def _count_label(label: str) -> Column:
@@ -189,6 +189,17 @@ def trending_hashtags(enriched: DataFrame) -> DataFrame:
     return out.withColumn("lift", ((F.col("tweets") + 1) / (F.col("prev_tweets") + 1)).cast("double"))
 
 
+def sentiment_by_hashtag_per_week(enriched: DataFrame) -> DataFrame:
+    """Weekly posts and mean polarity of every hashtag, and its place by use over all weeks (ties by hashtag)."""
+    tags = enriched.where(F.col("date").isNotNull()).select(
+        week_start(F.to_date("date")).cast("string").alias("week_start"), F.explode(hashtag_list("hashtags")).alias("hashtag"),
+        F.col("sentiment").cast("double").alias("sentiment"))
+    weekly = tags.groupBy("week_start", "hashtag").agg(F.count(F.lit(1)).alias("tweets"), F.avg("sentiment").alias("mean_sentiment"))
+    uses = weekly.groupBy("hashtag").agg(F.sum("tweets").alias("uses"))
+    ranked = with_position(uses, [F.col("uses").desc(), F.col("hashtag").asc()], "usage_rank")
+    return weekly.join(ranked.drop("uses"), "hashtag").select("week_start", "hashtag", "tweets", "mean_sentiment", "usage_rank")
+
+
 def hashtag_cooccurrence(enriched: DataFrame) -> DataFrame:
     """Posts holding each unordered pair of distinct hashtags (tag_a < tag_b).
 
@@ -363,14 +374,14 @@ SELECT date, tweets, mean28, std28, z, coalesce(abs(z) >= 3, false) AS anomaly F
 # read as JSON after swapping the quote character.
 _TAGGED = r"""
 , tagged AS (
-  SELECT row_number() OVER () AS rid, date, sentiment_analysis,
+  SELECT row_number() OVER () AS rid, date, sentiment, sentiment_analysis,
          CASE WHEN json_valid(replace(hashtags, chr(39), chr(34)))
               THEN list_distinct(list_filter(list_transform(
                      CAST(json_extract_string(replace(hashtags, chr(39), chr(34)), '$[*].text') AS VARCHAR[]),
                      lambda x: lower(x)), lambda x: x IS NOT NULL))
               ELSE [] END AS tags
   FROM enriched),
-tags AS (SELECT rid, date, sentiment_analysis, unnest(tags) AS hashtag FROM tagged)
+tags AS (SELECT rid, date, sentiment, sentiment_analysis, unnest(tags) AS hashtag FROM tagged)
 """
 
 HASHTAG_SENTIMENT_COUNTS_SQL = _over_enriched(_TAGGED + r"""
@@ -394,3 +405,11 @@ HASHTAG_COOCCURRENCE_SQL = _over_enriched(_TAGGED + r"""
 SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS tweets
 FROM tags a JOIN tags b ON a.rid = b.rid AND a.hashtag < b.hashtag GROUP BY 1, 2
 """)
+
+SENTIMENT_BY_HASHTAG_PER_WEEK_SQL = _over_enriched(_TAGGED + r"""
+, t AS (SELECT strftime(date_trunc('week', CAST(date AS DATE)), '%Y-%m-%d') AS week_start, hashtag, CAST(sentiment AS DOUBLE) AS s
+        FROM tags WHERE date IS NOT NULL),
+u AS (SELECT hashtag, row_number() OVER (ORDER BY count(*) DESC, hashtag) AS usage_rank FROM t GROUP BY hashtag)
+SELECT week_start, hashtag, count(*) AS tweets, avg(s) AS mean_sentiment, any_value(usage_rank) AS usage_rank
+FROM t JOIN u USING (hashtag) GROUP BY week_start, hashtag
+""")
