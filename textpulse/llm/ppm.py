@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +122,19 @@ def log_probabilities(codes: np.ndarray, counts: np.ndarray, low: np.ndarray) ->
     return out
 
 
+def _packed(codes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted codes, as steps from one to the next, and their counts; bytes of one weight lie together, most of them zero."""
+    rows = np.concatenate([np.diff(codes, prepend=np.uint64(0)), counts.astype(np.uint64)])
+    return zstandard.compress(rows.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    """A row of codes and one of their counts."""
+    rows = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.uint64).reshape(2, -1)
+    np.cumsum(rows[0], out=rows[0])
+    return rows
+
+
 class Strings:
     """The byte strings of a block's texts, sorted, so that each text's are found from the distinct ones."""
 
@@ -140,13 +154,13 @@ class Strings:
 
     def asked(self) -> dict[int, bytes]:
         codes, counts = self.codes[self.order], self.counts[self.order]
-        return {b: codes[i:j].tobytes() + counts[i:j].tobytes() for b, i, j in self.parts}
+        return {b: _packed(codes[i:j], counts[i:j]) for b, i, j in self.parts}
 
     def scores(self, answers: dict[int, bytes], size: int) -> np.ndarray:
         """Sum of the log probabilities in each text."""
         logs = np.zeros(len(self.codes))
         for b, i, j in self.parts:
-            logs[self.order[i:j]] = np.frombuffer(answers[b])
+            logs[self.order[i:j]] = np.frombuffer(zstandard.decompress(answers[b]))
         return np.bincount(self.text, logs[self.which], size)
 
 
@@ -155,7 +169,7 @@ def _string_answers(packed: list[bytes], low: np.ndarray) -> list[bytes]:
 
     Each block's strings are sorted, so those with one nearest context byte lie together and hold whole subtrees.
     """
-    parts = [np.frombuffer(p, np.uint64).reshape(2, -1) for p in packed]
+    parts = [_unpacked(p) for p in packed]
     out = [np.empty(p.shape[1]) for p in parts]
     cuts = np.stack([np.searchsorted(p[0], np.arange(1, 256, dtype=np.uint64) << np.uint64(8 * ORDER)) for p in parts], 1)
     start = np.zeros(len(parts), np.int64)
@@ -168,7 +182,7 @@ def _string_answers(packed: list[bytes], low: np.ndarray) -> list[bytes]:
             for i, own in zip(some, np.split(logs, np.cumsum((end - start)[some])[:-1]), strict=True):
                 out[i][start[i]:end[i]] = own
         start = end
-    return [x.tobytes() for x in out]
+    return [zstandard.compress(x, 1) for x in out]
 
 
 def _words(text: str) -> list[str]:
