@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textpulse.llm import bpe, jobs, mixing, substrings
+from textpulse.llm import blocks, bpe, jobs, mixing, substrings
 
 DOCS = "doc_id long, text string, source string"
 
@@ -135,3 +135,14 @@ def test_regular_differences_are_no_repeats(spark):
     assert [r.n_removed for r in substrings.remove_repeats(docs).collect()] == [0, 0]
     short = docs.limit(1).select("doc_id", F.lit("short").alias("text"))
     assert [r.n_removed for r in substrings.remove_repeats(short).collect()] == [0]
+
+
+def test_answers_do_not_depend_on_the_order_of_questions(spark):
+    """The copy of a text that stands for the others is the same whenever the answers are computed."""
+    packed = substrings.ask_ranks(np.arange(5, dtype=np.uint64), 1)[0]
+    answers = []
+    for order in ([1, 2, 3], [3, 1, 2]):
+        asked = spark.createDataFrame([(b, 0, packed) for b in order], blocks.ASK).coalesce(1)
+        answers.append({r.block: bytes(r.answers) for r in blocks.answer(asked, substrings.answer_ranks).collect()})
+    assert answers[0] == answers[1]
+    assert len(set(answers[0].values())) == 2
