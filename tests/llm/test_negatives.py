@@ -147,3 +147,11 @@ def test_benchmark_passages_of_empty_tables(spark):
     assert contamination.contaminated(docs.limit(0), items).count() == 0
     assert [(r.n_words, r.n_hit, r.n_items) for r in contamination.contaminated(docs, items.limit(0)).collect()] == [(2, 0, 0)]
     assert [(r.n_words, r.n_hit, r.n_items) for r in contamination.contaminated(docs, items).collect()] == [(2, 2, 1)]
+
+
+def test_repeated_blocks_are_not_broadcast(spark):
+    """Small files that become large by repeating each block for all others pass through a shuffle."""
+    rows = negatives._packed(spark.range(40).select("id"), ["id"], 2, "rows")
+    met = negatives._meetings(rows, rows)
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() >= 400

@@ -143,7 +143,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str = "ve
     def each(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
 
-    # every query visits every block; pairs of blocks are dealt by both numbers
-    pairs = (packed(rows, row_blocks, "row").withColumn("query_block", each(query_blocks))
+    # every query visits every block; pairs of blocks are dealt by both numbers. Neither side, with its blocks repeated, is small enough to broadcast
+    pairs = (packed(rows, row_blocks, "row").withColumn("query_block", each(query_blocks)).hint("merge")
              .join(packed(rows.where(is_query), query_blocks, "query").withColumn("row_block", each(row_blocks)), ["row_block", "query_block"]))
     return best(pairs.mapInArrow(searched, RESULT.format("double")), k)

@@ -8,6 +8,7 @@ second pass keeps, for every positive, the best rows of other labels in its band
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from textpulse.llm.integers import Fields, as_decimals, matrix, nearest_long, scaled
 from textpulse.llm.store import stored
 
-#: Rows, and anchors, of a block.
-ROWS, ANCHORS = 8192, 4096
-#: Anchors whose scores are held at once.
-HELD = 64
+#: Anchors of a block, and rows of a block at least and at most. A large table has large blocks, for each row is sent to every block of anchors.
+ANCHORS, ROWS, MOST_ROWS = 16_384, 8192, 65_536
+#: Blocks that a table is cut into before they grow.
+BLOCKS = 64
+#: Anchors whose scores are held at once, and rows that a task hands on at once.
+HELD, FOUND_AT_ONCE = 64, 1 << 17
 FOUND = "anchor_id long, positive_id long, vec_id long, positive_score decimal(38,0), score decimal(38,0)"
 
 
@@ -51,7 +54,10 @@ def _packed(frame: DataFrame, columns: list[str], most: int, name: str) -> DataF
 
 
 def _meetings(rows: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Every block of rows with every block of anchors, dealt by both."""
+    """Every block of rows with every block of anchors, dealt by both.
+
+    Both sides repeat their blocks, so however small their files are, neither is small enough to be sent whole to all tasks.
+    """
     many, few = rows.count(), anchors.count()
 
     def numbered(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, prefix: str) -> DataFrame:
@@ -59,7 +65,7 @@ def _meetings(rows: DataFrame, anchors: DataFrame) -> DataFrame:
         others = F.sequence(F.lit(0), F.lit(max(other_blocks, 1) - 1))
         return frame.select(F.pmod("block", F.lit(max(own_blocks, 1))).cast("int").alias(own), F.explode(others).alias(other), *names)
 
-    return numbered(rows, "r", many, "a", few, "").join(numbered(anchors, "a", few, "r", many, "anchor_"), ["r", "a"])
+    return numbered(rows, "r", many, "a", few, "").hint("merge").join(numbered(anchors, "a", few, "r", many, "anchor_"), ["r", "a"])
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -87,11 +93,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     rows = scaled(vectors, vector, levels, id=F.col(row_id).cast("long"), label=F.col(label)).where("id is not null and label is not null").distinct()
     rows = stored(rows, "scaled")
     widest = lambda x: x.cast("decimal(38,0)")
-    size, least, most, reach = rows.agg(
-        F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector")),
+    count, size, least, most, reach = rows.agg(
+        F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector")),
         F.max(F.when(is_anchor, F.aggregate("vector", widest(F.lit(0)), lambda n, x: (n + F.abs(widest(x))).cast("decimal(38,0)"))))).first()
     fields = Fields(min(int(least or 0), 0), max(int(most or 0), 0), int(reach or 0))
-    blocks = _packed(rows, ["id", "label", "vector"], ROWS, "rows")
+    blocks = _packed(rows, ["id", "label", "vector"], min(MOST_ROWS, max(ROWS, count // BLOCKS)), "rows")
 
     def search(choose: Callable[..., Iterator[tuple]]) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +108,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
                     labels = pa.concat_arrays([listed("label"), listed("anchor_label")]).dictionary_encode().indices.to_numpy()
                     order = np.argsort(ids, kind="stable")
                     data, of = matrix(listed("vector"), size)[order], labels[:len(ids)][order]
-                    out = [*choose(data, ids[order], of, matrix(listed("anchor_vector"), size), anchor_ids, labels[len(ids):], batch, i)]
-                    columns = [*zip(*out, strict=True)] or [()] * 5
-                    yield pa.record_batch([*[pa.array(map(int, c), pa.int64()) for c in columns[:3]], *map(as_decimals, columns[3:])],
-                                          ["anchor_id", "positive_id", "vec_id", "positive_score", "score"])
+                    found = choose(data, ids[order], of, matrix(listed("anchor_vector"), size), anchor_ids, labels[len(ids):], batch, i)
+                    for out in batched(found, FOUND_AT_ONCE):
+                        columns = [*zip(*out, strict=True)]
+                        yield pa.record_batch([*[pa.array(map(int, c), pa.int64()) for c in columns[:3]], *map(as_decimals, columns[3:])],
+                                              ["anchor_id", "positive_id", "vec_id", "positive_score", "score"])
         return run
 
     def same_label(data, ids, of, anchors, anchor_ids, anchor_of, *_) -> Iterator[tuple]:

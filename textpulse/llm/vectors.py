@@ -120,7 +120,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 6
     def each(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
 
-    # dealt by both numbers, so that one block of queries doesn't make one task
+    # dealt by both numbers, so that one block of queries doesn't make one task; neither side, with its blocks repeated, is small enough to broadcast
     asked = packed(queries, query_blocks).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("data").alias("query"))
-    pairs = packed(rows, row_blocks).withColumn("query_block", each(query_blocks)).join(asked.withColumn("block", each(row_blocks)), ["block", "query_block"])
+    pairs = packed(rows, row_blocks).withColumn("query_block", each(query_blocks)).hint("merge").join(asked.withColumn("block", each(row_blocks)), ["block", "query_block"])
     return best(pairs.mapInArrow(meet, RESULT.format("decimal(38,0)")), k).withColumn("score", nearest_long("score"))
