@@ -188,3 +188,27 @@ def test_positions_over_several_ranges(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
     assert got == sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
     assert with_position(spark.createDataFrame([], "uses int, tag string"), order).count() == 0
+
+
+def test_near_duplicate_posts_equal_brute_force(spark):
+    """Every pair of similar word sets is found, of short sets and of long ones."""
+    from itertools import combinations
+
+    from textpulse.operators import approx
+
+    draw, texts = random.Random(5), []
+    for size in [5, 6, 7, 9, 12, 16, 21, 27, 34, 50, 90] * 3:
+        words = [f"w{draw.randrange(400)}" for _ in range(size)]
+        texts.append(" ".join(words))
+        for _ in range(6):  # made-up variants near the threshold
+            some = [w for w in words if draw.random() > 0.1] + [f"w{draw.randrange(400)}" for _ in range(draw.randint(0, size // 9 + 1))]
+            texts.append(" ".join(some))
+    sets = {}
+    for text in texts:
+        key = frozenset(text.split())
+        if len(key) >= 5:
+            sets[key] = min(text, sets.get(key, text))
+    want = {(min(sets[a], sets[b]), max(sets[a], sets[b])): len(a & b) / len(a | b) for a, b in combinations(sets, 2)}
+    want = {pair: same for pair, same in want.items() if same >= 0.8}
+    found = approx.near_duplicate_texts(spark.createDataFrame([(t,) for t in texts], "text_cleaned string")).collect()
+    assert {(r.text_a, r.text_b): r.jaccard for r in found} == want and len(found) == len(want) > 30

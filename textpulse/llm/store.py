@@ -1,17 +1,5 @@
 """Results that later steps read more than once."""
 
-from __future__ import annotations
+from textpulse.session import stored
 
-from pyspark.sql import DataFrame
-
-from textpulse.session import new_run_folder
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the shared work folder and read back.
-
-    Later steps start from the files, so a lost executor costs no earlier work.
-    """
-    folder = new_run_folder(frame.sparkSession, name)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+__all__ = ["stored"]
