@@ -212,3 +212,15 @@ def test_near_duplicate_posts_equal_brute_force(spark):
     want = {pair: same for pair, same in want.items() if same >= 0.8}
     found = approx.near_duplicate_texts(spark.createDataFrame([(t,) for t in texts], "text_cleaned string")).collect()
     assert {(r.text_a, r.text_b): r.jaccard for r in found} == want and len(found) == len(want) > 30
+
+
+def test_character_runs_of_a_text(spark):
+    """Runs of three characters, those beyond 16 bits and line ends included, from a list of characters."""
+    from textpulse.operators.learn import _char_ngrams
+
+    texts = ["", "a", "Ab c", "x\U0001F600\ny", "é日\U0001F1FA\U0001F1E6."]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", _char_ngrams(F.col("text")).alias("runs"))
+    for row in rows.collect():
+        padded = f" {row.text.lower()} "
+        assert row.runs == [padded[i:i + 3] for i in range(max(len(padded) - 2, 1))]
+    assert "substring" not in rows._jdf.queryExecution().optimizedPlan().toString()
