@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from textpulse.functions.prints import file_prints
 from textpulse.functions.sentiment import Lexicon, polarity
 from textpulse.operators.enrich import enrich_tweets, score_texts_by_join
 from textpulse.operators.reports import dashboard_charts
@@ -101,6 +102,17 @@ def test_changed_files_are_replaced(spark, loaded):
     assert rewrites.reload_changed_files(spark, changed, lexicon, target, events, prints).count() == 0
 
 
+def test_redelivered_files_are_fingerprinted_once(spark, loaded, monkeypatch):
+    rows, lexicon, target, events = loaded
+    prints, read = target + "-prints", []
+    rewrites.remember_files(spark, rows, prints)
+    monkeypatch.setattr(rewrites, "file_prints", lambda *args: read.append(args) or file_prints(*args))
+    changed = rows.where("_c0 > 0")
+    assert rewrites.reload_changed_files(spark, changed, lexicon, target, events, prints).count() > 0
+    assert len(read) == 1
+    assert rewrites.reload_changed_files(spark, changed, lexicon, target, events, prints).count() == 0
+
+
 def test_charts_follow_every_kind_of_run(spark, small):
     t = Tables(spark, small)
     run = new_run_folder(spark, "test-charts")
