@@ -68,6 +68,21 @@ def test_rescoring_equals_a_fresh_load(spark, loaded):
     assert rewrites.rescore_posts(spark, other, target, events).count() == 0
 
 
+def test_rescored_rows_are_written_where_they_are_read(spark, loaded, monkeypatch):
+    rows, lexicon, target, events = loaded
+    plans = []
+
+    def write_run(enriched, *args):
+        plans.append(enriched._jdf.queryExecution().executedPlan().toString())
+        loads.write_run(enriched, *args)
+
+    monkeypatch.setattr(rewrites, "write_run", write_run)
+    other = Lexicon(tuple((w, k, -v if k == "polarity" else v) for w, k, v in lexicon.entries))
+    assert rewrites.rescore_posts(spark, other, target, events, before=lexicon).count() > 0
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert _rows(loads.read_target(spark, target, events)) == _rows(enrich_tweets(rows, other))
+
+
 def test_purged_posts_stay_away(spark, loaded):
     rows, lexicon, target, events = loaded
     gone = rows.where("tweetid % 7 = 0").select("tweetid", F.lit("x").alias("date"))
