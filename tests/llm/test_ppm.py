@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,17 @@ def test_held_out_documents_score_better_than_by_words(spark, data_dir):
     got = jobs.score_documents(spark, os.path.join(data_dir, "sf0.1")).where("held_out")
     better = got.agg(F.sum("score"), F.sum("base_score")).first()
     assert better[0] > better[1]
+
+
+def test_words_of_a_block_are_split_like_ascii_text_and_sent_small():
+    texts = ["  A\x0bb\x1cc\r\n", "", " ", "\u00a0 \u00c9 a", " ".join(f"w{i}" for i in range(5000))]
+    table = pa.table({"text": texts, "learn": [True, True, True, False, True]})
+    words, other = ppm.Words(table, 3), ppm.Words(table.slice(0, 1), 3)
+    want = [t.encode().lower().split() for t in texts]
+    assert [[words.distinct[i] for i in words.which[a:b]] for a, b in zip(words.starts[:-1], words.starts[1:], strict=True)] == want
+    asked, more, answers = words.asked(), other.asked(), {}
+    for b, part in asked.items():
+        answers[b] = ppm._word_answers([part, *([more[b]] if b in more else [])])[0]
+    counts = Counter(w for t in (0, 4, 0) for w in want[t])
+    assert dict(zip(words.distinct, words.totals(answers).tolist(), strict=True)) == {w: counts[w] for t in want for w in t}
+    assert sum(map(len, answers.values())) < len(words.distinct)  # eight bytes a word if counts were sent as they are

@@ -14,11 +14,13 @@ byte string they hold.
 from __future__ import annotations
 
 import math
-from collections import Counter
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ TEXT_BITS = 64 - 8 * (ORDER + 1)
 DISCOUNT = 0.5
 #: Neither byte occurs in UTF-8: one stands before a text, one after it.
 BEFORE, AFTER = 0xFE, 0xFF
+#: What a packed question is about.
+STRINGS, WORDS = b"s", b"w"
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 12 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -55,10 +59,10 @@ def _codes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         padded[at + size[i] - 1] = AFTER
         out[at:at + size[i]] = True
     padded = np.frombuffer(LOWER, np.uint8)[padded]
-    codes = padded.astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        codes[back:] |= padded[:-back].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - back))
-    return codes[out], begins
+    codes = np.zeros((begins[-1], 8), np.uint8)
+    for back in range(ORDER + 1):
+        codes[:, (ORDER + 1 - back) % (ORDER + 1)] = padded[:len(padded) - back][out[back:]]
+    return codes.view("<u8").ravel(), begins
 
 
 def _buckets(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -135,22 +139,30 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return rows
 
 
+def _parts(bucket: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each bucket with the start and end of its run in sorted bucket numbers."""
+    found, starts = np.unique(bucket, return_index=True)
+    return [*zip(found.tolist(), starts.tolist(), np.append(starts, len(bucket))[1:].tolist(), strict=True)]
+
+
 class Strings:
     """The byte strings of a block's texts, sorted, so that each text's are found from the distinct ones."""
 
     def __init__(self, table: pa.Table, buckets: int):
         codes, begins = _codes(table["text"])
-        text = np.repeat(np.arange(len(table), dtype=np.uint64), np.diff(begins))
-        codes = np.sort(codes << np.uint64(TEXT_BITS) | text)
-        self.text = (codes & np.uint64((1 << TEXT_BITS) - 1)).astype(np.int64)
+        codes <<= np.uint64(TEXT_BITS)  # in place: a block's codes are eight times its texts
+        codes |= np.repeat(np.arange(len(table), dtype=np.uint16), np.diff(begins))
+        codes.sort()
+        self.text = codes.astype(np.uint16)
         codes >>= np.uint64(TEXT_BITS)
         new = np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)]
-        self.codes, self.which = codes[new], np.cumsum(new) - 1
-        self.counts = np.bincount(self.which, table["learn"].to_numpy()[self.text], len(self.codes)).astype(np.int64)
+        self.codes, starts = codes[new], np.flatnonzero(new)
+        del codes
+        self.which = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(new)))
+        self.counts = np.add.reduceat(table["learn"].to_numpy()[self.text], starts, dtype=np.int64)
         bucket = _buckets(self.codes, buckets)
         self.order = np.argsort(bucket, kind="stable")
-        found, starts = np.unique(bucket[self.order], return_index=True)
-        self.parts = [*zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(bucket)], strict=True)]
+        self.parts = _parts(bucket[self.order])
 
     def asked(self) -> dict[int, bytes]:
         codes, counts = self.codes[self.order], self.counts[self.order]
@@ -161,7 +173,11 @@ class Strings:
         logs = np.zeros(len(self.codes))
         for b, i, j in self.parts:
             logs[self.order[i:j]] = np.frombuffer(zstandard.decompress(answers[b]))
-        return np.bincount(self.text, logs[self.which], size)
+        sums = np.zeros(size)
+        for at in range(0, len(self.text), 1 << 19):  # the values of all strings at once would take eight times the texts
+            some = slice(at, at + (1 << 19))
+            sums += np.bincount(self.text[some], logs[self.which[some]], size)
+        return sums
 
 
 def _string_answers(packed: list[bytes], low: np.ndarray) -> list[bytes]:
@@ -185,32 +201,47 @@ def _string_answers(packed: list[bytes], low: np.ndarray) -> list[bytes]:
     return [zstandard.compress(x, 1) for x in out]
 
 
-def _words(text: str) -> list[str]:
-    """Words in lower case (A-Z only), split at ASCII white space."""
-    return [w.decode() for w in text.encode().translate(LOWER).split()]
+class Words:
+    """The words of a block's texts in lower case (A-Z only), split at ASCII white space, and the distinct ones by bucket."""
 
+    def __init__(self, table: pa.Table, buckets: int):
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(table["text"].combine_chunks()))
+        words, text = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        some = pc.greater(pc.binary_length(words), 0)  # white space at an end leaves an empty word
+        found, text = words.filter(some).dictionary_encode(), text[some.to_numpy(zero_copy_only=False)]
+        distinct = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        bucket = np.array([*map(zlib.crc32, distinct)], np.int64) % buckets
+        order = pc.sort_indices(found.dictionary).to_numpy().astype(np.int64)
+        order = order[np.argsort(bucket[order], kind="stable")]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.distinct, self.which = distinct[order].tolist(), place[found.indices.to_numpy()]
+        self.counts = np.bincount(self.which, table["learn"].to_numpy()[text], len(order)).astype(np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(table)))])
+        self.parts = _parts(bucket[order])
 
-def _word_counts(table: pa.Table, buckets: int) -> dict[int, dict[str, int]]:
-    """By bucket, how often training texts of the block hold each word; zero for words of other texts only."""
-    learned, others = Counter(), set()
-    for text, learn in zip(table["text"], table["learn"], strict=True):
-        (learned if learn.as_py() else others).update(_words(text.as_py()))
-    parts: dict[int, dict[str, int]] = {}
-    for word in [*learned, *(others - learned.keys())]:
-        parts.setdefault(blocks.bucket_of(word, buckets), {})[word] = learned.get(word, 0)
-    return {b: dict(sorted(part.items())) for b, part in parts.items()}
+    def asked(self) -> dict[int, bytes]:
+        """By bucket, how often training texts of the block hold each word; zero for words of other texts only."""
+        return {b: zstandard.compress(np.array([j - i, *self.counts[i:j]]).tobytes() + b" ".join(self.distinct[i:j]), 1)
+                for b, i, j in self.parts}
+
+    def totals(self, answers: dict[int, bytes]) -> np.ndarray:
+        """How often all training texts hold each distinct word."""
+        found = [np.frombuffer(zstandard.decompress(answers[b][16:]), np.int64) for b, _, _ in self.parts]
+        return np.concatenate([np.zeros(0, np.int64), *found])
 
 
 def _word_answers(packed: list[bytes]) -> list[bytes]:
     """Counts of the words in all training texts, after the bucket's known words and their sum."""
-    parts, counts = [], Counter()
-    for p in packed:
-        n = int.from_bytes(p[:8], "big")
-        words = blocks.unpack_strings(p[8 + 8 * n:])
-        parts.append(words)
-        counts.update(dict(zip(words, np.frombuffer(p, np.int64, n, 8).tolist(), strict=True)))
-    head = np.array([sum(c > 0 for c in counts.values()), counts.total()], ">i8").tobytes()
-    return [head + np.array([counts[w] for w in words], np.int64).tobytes() for words in parts]
+    words, counts = [], []
+    for p in map(zstandard.decompress, packed):
+        n = int(np.frombuffer(p, np.int64, 1)[0])
+        counts.append(np.frombuffer(p, np.int64, n, 8))
+        words.append(pa.array(p[8 + 8 * n:].split(b" "), pa.binary()))
+    which = pa.chunked_array(words).combine_chunks().dictionary_encode().indices.to_numpy()
+    totals = np.bincount(which, np.concatenate(counts)).astype(np.int64)
+    head = np.array([np.count_nonzero(totals), totals.sum()], ">i8").tobytes()
+    return [head + zstandard.compress(x.tobytes(), 1) for x in np.split(totals[which], np.cumsum([*map(len, counts)])[:-1])]
 
 
 def score(docs: DataFrame, learn: Column, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -245,35 +276,32 @@ def score(docs: DataFrame, learn: Column, row_id: str = "doc_id", text: str = "t
 
     def asked(parcels: pa.Table) -> dict[int, bytes]:
         table = blocks.unpacked(parcels)
-        words = {buckets + b: len(part).to_bytes(8, "big") + np.array([*part.values()], np.int64).tobytes()
-                 + blocks.pack_strings([*part]) for b, part in _word_counts(table, buckets).items()}
-        return Strings(table, buckets).asked() | words
-
-    about_strings = F.col("bucket") < buckets
-    questions = stored(blocks.ask(texts, asked), "strings")
-    answers = stored(blocks.answer(questions.where(about_strings), lambda packed: _string_answers(packed, low))
-                     .union(blocks.answer(questions.where(~about_strings), _word_answers)), "answers")
+        return ({b: STRINGS + part for b, part in Strings(table, buckets).asked().items()}
+                | {buckets + b: WORDS + part for b, part in Words(table, buckets).asked().items()})
+
+    def answered(packed: list[bytes]) -> list[bytes]:
+        about, packed = packed[0][:1], [p[1:] for p in packed]
+        return _word_answers(packed) if about == WORDS else _string_answers(packed, low)
+
+    answers = stored(blocks.answer(blocks.ask(texts, asked), answered), "answers")
     head = [F.conv(F.hex(F.substring("answers", at, 8)), 16, 10).cast("long").alias(name) for at, name in ((1, "known"), (9, "n"))]
-    known, n = (answers.where(~about_strings).select("bucket", *head).groupBy("bucket").agg(F.max("known").alias("known"), F.max("n").alias("n"))
+    known, n = (answers.where(F.col("bucket") >= buckets).select("bucket", *head).groupBy("bucket").agg(F.max("known").alias("known"), F.max("n").alias("n"))
                 .agg(F.sum("known"), F.sum("n")).first())
     train, known = (n or 0) + ends, (known or 0) + (ends > 0)
 
     def scored(parcels: pa.Table, answered: pa.Table) -> pa.Table:
         table, found = blocks.unpacked(parcels), blocks.by_question(answered).get(0, {})
-        counts: dict[str, int] = {}
-        for b, part in _word_counts(table, buckets).items():
-            counts.update(zip(part, np.frombuffer(found[buckets + b], np.int64, offset=16).tolist(), strict=True))
-        logs = {w: math.log10(c + 1) for w, c in counts.items()}
-        tokens, familiar, base = [], [], []
-        for text in table["text"]:
-            words = _words(text.as_py())
-            tokens.append(len(words) + 1)
-            familiar.append(sum(map(bool, map(counts.__getitem__, words))) + (ends > 0))
-            base.append(math.fsum(map(logs.__getitem__, words)) + math.log10(ends + 1)
-                        - tokens[-1] * math.log10(train + known + 1))
+        scores = Strings(table, buckets).scores(found, len(table))
+        words = Words(table, buckets)
+        counts = words.totals({b - buckets: answer for b, answer in found.items() if b >= buckets})
+        logs = np.array([math.log10(c + 1) for c in counts.tolist()])[words.which].tolist() if len(counts) else []
+        tokens = np.diff(words.starts) + 1
+        familiar = np.diff(np.concatenate([[0], np.cumsum(counts[words.which] > 0)])[words.starts]) + (ends > 0)
+        base = [math.fsum(logs[i:j]) + math.log10(ends + 1) - (j - i + 1) * math.log10(train + known + 1)
+                for i, j in pairwise(words.starts.tolist())]
         return pa.table({row_id: table["row_id"], "n_tokens": pa.array(tokens, pa.int64()), "n_known": pa.array(familiar, pa.int64()),
                          "train_tokens": pa.array([train] * len(table), pa.int64()), "base_score": pa.array(base, pa.float64()),
-                         "score": Strings(table, buckets).scores(found, len(table))})
+                         "score": scores})
 
     kind = docs.schema[row_id].dataType.simpleString()
     return (texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
