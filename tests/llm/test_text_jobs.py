@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -146,3 +147,14 @@ def test_answers_do_not_depend_on_the_order_of_questions(spark):
         answers.append({r.block: bytes(r.answers) for r in blocks.answer(asked, substrings.answer_ranks).collect()})
     assert answers[0] == answers[1]
     assert len(set(answers[0].values())) == 2
+
+
+def test_ranks_leave_no_large_tables_behind():
+    substrings.Ranks(np.zeros(10, np.uint8))
+    tracemalloc.start()
+    ranks = substrings.Ranks(np.zeros(1 << 20, np.uint8))
+    assert len(ranks(np.arange(100), 200)) == 100
+    del ranks
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1 << 20
