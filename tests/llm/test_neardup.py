@@ -116,3 +116,18 @@ def test_white_space_at_the_edges_does_not_matter(spark):
     docs = spark.createDataFrame([*enumerate(texts), (90, "\u2003\n"), (91, "\u2003\n")], "doc_id long, text string")
     classes = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert [classes[i] for i in range(8)] == [0] * 4 + [4] * 4 and (classes[90], classes[91]) == (90, 91)
+
+
+def test_texts_are_read_once_to_be_compared(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # made-up texts with three quarters in common: they share sketches, but aren't similar
+    texts = [" ".join([*(f"w{k}" for k in range(150)), *(f"own{i}_{k}" for k in range(50))]) for i in range(10)]
+    docs = spark.createDataFrame([*enumerate(texts)], DOCS)
+    assert near_duplicates(docs.mapInArrow(counted, docs.schema)).where("class_size = 1").count() == 10
+    assert read.value <= 40  # for sketches, comparisons, class sizes and the result
